@@ -4,8 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one buffer
 on billions of samples. Here each wanted rank is first bracketed with ``percentile_approx``, then
 one pass counts the values below each bracket and gathers only the few values inside it, so
 the exact order statistics are picked from a list of about ``8 / accuracy`` of the group. A
-bracket that misses its rank (the approximation is probabilistic only in corner cases) is
-widened to the whole group, so the answer stays exact.
+bracket that misses its rank (the sketch's error bound makes that rare) is redone over the whole
+group for that group only, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclelife.session import materialize
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -31,61 +33,65 @@ def exact_quantiles(
     probs: Sequence[float],
     out_names: Sequence[str],
     accuracy: int = DEFAULT_ACCURACY,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group, the quantile at each of ``probs`` of ``value_col`` (NULLs skipped).
 
     The quantile at p is the value at 0-based position p * (n - 1) of the sorted values,
-    interpolated linearly between neighbours. Returns ``group_cols`` plus ``_n`` (the count of
-    non-null values) and ``out_names``; a group without any value is absent.
+    interpolated linearly between neighbours. Returns ``group_cols``, ``_n`` (the count of
+    non-NULL values), the ``extra_aggs`` computed in the same first pass, and ``out_names``.
+    A group whose values are all NULL is kept with NULL quantiles.
 
     Groups must be few by construction (column names, folds): the per-group bracket table has
-    one row per group and is broadcast, so the values themselves are never shuffled.
+    one row per group and is broadcast, so the values themselves are never shuffled. The result
+    is checkpointed because it is small and read twice.
     """
     g = list(group_cols)
     v = F.col(value_col)
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
-    vals = long_df.where(v.isNotNull())
-    stats = vals.groupBy(*g).agg(
+    stats = long_df.groupBy(*g).agg(
         F.count(v).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
         F.percentile_approx(v, lows + highs, accuracy).alias("_br"),
+        *extra_aggs,
     )
+    extra_cols = [c for c in stats.columns if c not in set(g) | {"_n", "_br"}]
     np_ = len(probs)
     aggs = []
-    for i, p in enumerate(probs):
+    for i in range(np_):
         lo_v = F.col("_br")[i]
         hi_v = F.col("_br")[np_ + i]
+        inside = (v >= lo_v) & (v <= hi_v)
         aggs += [
             F.count_if(v < lo_v).alias(f"_below{i}"),
-            F.count_if((v >= lo_v) & (v <= hi_v)).alias(f"_inside{i}"),
-            F.collect_list(F.when((v >= lo_v) & (v <= hi_v), v)).alias(f"_vals{i}"),
+            F.count_if(inside).alias(f"_inside{i}"),
+            F.collect_list(F.when(inside, v)).alias(f"_vals{i}"),
         ]
-    first = vals.join(F.broadcast(stats), g).groupBy(*g, "_n", "_min", "_max").agg(*aggs)
+    second = long_df.where(v.isNotNull()).join(F.broadcast(stats.where(F.col("_n") > 0)), g)
+    picked = second.groupBy(*g).agg(*aggs)
+    joined = stats.join(picked, g, "left")
     outs = []
-    needs_retry = F.lit(False)
+    miss = F.lit(False)
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         k = F.floor(pos).cast("bigint")
         frac = pos - k
         local = k - F.col(f"_below{i}")
         ok = (local >= 0) & (local + F.when(frac > 0, 1).otherwise(0) < F.col(f"_inside{i}"))
-        needs_retry = needs_retry | ~ok
+        miss = miss | ((F.col("_n") > 0) & ~ok)
         outs.append(
             F.when(ok, _interp(F.array_sort(F.col(f"_vals{i}")), local, frac)).alias(out_names[i])
         )
-    result = first.select(*g, "_n", *outs, needs_retry.alias("_retry"))
-    good = result.where(~F.col("_retry")).drop("_retry")
-    # Groups whose bracket missed: select over the whole group (exact, only for rare misses).
-    bad_keys = result.where(F.col("_retry")).select(*g)
-    retry_vals = vals.join(F.broadcast(bad_keys), g)
-    retry = retry_vals.groupBy(*g).agg(
-        F.count(v).alias("_n"),
-        *[F.percentile(v, float(p)).alias(out_names[i]) for i, p in enumerate(probs)],
+    result = materialize(joined.select(*g, "_n", *extra_cols, *outs, miss.alias("_miss")))
+    if result.where(F.col("_miss")).limit(1).count() == 0:
+        return result.drop("_miss")
+    good = result.where(~F.col("_miss")).drop("_miss")
+    bad = result.where(F.col("_miss")).drop(*out_names, "_miss")
+    retry = long_df.join(F.broadcast(bad.select(*g)), g).groupBy(*g).agg(
+        *[F.percentile(v, float(p)).alias(out_names[i]) for i, p in enumerate(probs)]
     )
-    return good.unionByName(retry)
+    return good.unionByName(bad.join(retry, g))
 
 
 def exact_median(

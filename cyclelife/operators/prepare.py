@@ -51,68 +51,59 @@ def long_features(df: DataFrame, features: Sequence[str], group_cols: Sequence[s
     return df.select(*group_cols, stacked.alias("_s")).select(*group_cols, "_s.Feature", "_s._v")
 
 
-def _feature_grid(df: DataFrame, features: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
-    """Every (group, feature) pair present, with the group's row count and NULL count."""
-    long = long_features(df, features, group_cols)
-    return long.groupBy(*group_cols, "Feature").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("_v").isNull()).alias("Filled")
-    )
-
-
-def fit_medians(
-    df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = (), approx_accuracy: int | None = None
+def fit_preprocessing(
+    df: DataFrame,
+    features: Sequence[str],
+    group_cols: Sequence[str] = (),
+    approx_accuracy: int | None = None,
 ) -> DataFrame:
-    """Per (group, feature): the median of the non-NULL values and the number of NULL cells.
+    """Per (group, feature): Median and Filled (NULL count), then Mean and Scale of the
+    median-filled values, all fitted only on the rows of ``df``.
 
     The median is exact (mean of the two middle values for an even count) unless
-    ``approx_accuracy`` is given; it is NULL for a feature without any value.
+    ``approx_accuracy`` is given, and NULL for a feature without any value. Mean and population
+    std of the filled values follow from the non-NULL count, mean and sum of squared deviations
+    plus ``Filled`` copies of the median (Chan's parallel-variance update), so filling needs no
+    extra pass. A std of 0 becomes a scale of 1; a feature without any value gets mean 0 and
+    scale 1.
     """
     g = list(group_cols)
-    grid = _feature_grid(df, features, g)
     long = long_features(df, features, g)
+    v = F.col("_v")
+    extra = [
+        F.count(F.lit(1)).alias("_rows"),
+        F.avg(v).alias("_mean_nn"),
+        (F.var_pop(v) * F.count(v)).alias("_m2_nn"),
+    ]
     if approx_accuracy:
-        med = long.where(F.col("_v").isNotNull()).groupBy(*g, "Feature").agg(
-            F.percentile_approx("_v", 0.5, approx_accuracy).alias("Median")
+        med = long.groupBy(*g, "Feature").agg(
+            F.count(v).alias("_n"), *extra, F.percentile_approx(v, 0.5, approx_accuracy).alias("Median")
         )
     else:
-        med = exact_quantiles(long, [*g, "Feature"], "_v", [0.5], ["Median"]).drop("_n")
-    return grid.join(med, [*g, "Feature"], "left").select(
-        *g, "Feature", "Median", F.col("Filled").cast("bigint").alias("Filled")
-    )
-
-
-def fit_scaler(
-    df: DataFrame, medians: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()
-) -> DataFrame:
-    """Per (group, feature): mean and population std of the median-filled values.
-
-    A std of 0 becomes a scale of 1; a feature without any value gets mean 0 and scale 1.
-    The small medians table is broadcast back to the rows (one row per group and feature).
-    """
-    g = list(group_cols)
-    long = long_features(df, features, g).join(
-        F.broadcast(medians.select(*g, "Feature", "Median")), [*g, "Feature"]
-    )
-    filled = F.coalesce(F.col("_v"), F.col("Median"))
-    stats = long.groupBy(*g, "Feature").agg(
-        F.avg(filled).alias("_mean"), F.stddev_pop(filled).alias("_std")
-    )
-    return stats.select(
+        med = exact_quantiles(long, [*g, "Feature"], "_v", [0.5], ["Median"], extra_aggs=extra)
+    n = F.col("_n").cast("double")
+    total = F.col("_rows").cast("double")
+    k = total - n
+    m = F.col("Median")
+    mean = (n * F.col("_mean_nn") + k * m) / total
+    m2 = F.col("_m2_nn") + (F.col("_mean_nn") - m) * (F.col("_mean_nn") - m) * n * k / total
+    std = F.sqrt(F.greatest(m2 / total, F.lit(0.0)))
+    return med.select(
         *g,
         "Feature",
-        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("Mean"),
-        F.when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(1.0)).otherwise(F.col("_std")).alias("Scale"),
+        "Median",
+        (F.col("_rows") - F.col("_n")).cast("bigint").alias("Filled"),
+        F.when(F.col("_n") > 0, mean).otherwise(F.lit(0.0)).alias("Mean"),
+        F.when((F.col("_n") > 0) & (std > 0), std).otherwise(F.lit(1.0)).alias("Scale"),
     )
 
 
-def fit_preprocessing(
-    df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()
+def fit_medians(
+    df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = (), approx_accuracy: int | None = None
 ) -> DataFrame:
-    """Median, Mean and Scale per (group, feature), fitted only on the rows of ``df``."""
-    g = list(group_cols)
-    med = fit_medians(df, features, g)
-    scl = fit_scaler(df, med, features, g)
-    return med.join(scl, [*g, "Feature"]).select(*g, "Feature", "Median", "Mean", "Scale")
+    """Per (group, feature): the median of the non-NULL values and the number of NULL cells."""
+    stats = fit_preprocessing(df, features, group_cols, approx_accuracy)
+    return stats.select(*group_cols, "Feature", "Median", "Filled")
 
 
 def scale_columns(features: Sequence[str], stats_by_feature: dict[str, tuple]) -> list:

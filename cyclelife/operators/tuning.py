@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cyclelife.operators.knn import nearest_neighbours
 from cyclelife.operators.prepare import apply_preprocessing, fit_preprocessing
+from cyclelife.session import materialize
 from cyclelife.spec import BATTERY, LEADERBOARD_ROWS, N_FOLDS, RUL, ReadingSpec
 
 CV_FOLD = "Fold"
@@ -39,7 +40,7 @@ def fold_preprocessing_stats(train: DataFrame, features: Sequence[str], folds: i
     """Median, Mean and Scale per (Fold, Feature), each fitted on the rows outside that fold."""
     fit_rows, _ = fold_rows(train, folds)
     stats = fit_preprocessing(fit_rows, features, ["_cv"])
-    return stats.select(F.col("_cv").alias(CV_FOLD), "Feature", "Median", "Mean", "Scale")
+    return materialize(stats).select(F.col("_cv").alias(CV_FOLD), "Feature", "Median", "Mean", "Scale")
 
 
 def cv_neighbours(

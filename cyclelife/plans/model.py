@@ -61,7 +61,7 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and fill count of each feature over all lab cycles."""
-    return prep.fit_medians(lab_table(spark, tables_dir), FEATURES)
+    return prep.fit_medians(lab_table(spark, tables_dir), FEATURES).select("Feature", "Median", "Filled")
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +72,7 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and scale of each median-filled feature over all lab cycles."""
-    table = lab_table(spark, tables_dir)
-    med = materialize(prep.fit_medians(table, FEATURES))
-    return prep.fit_scaler(table, med, FEATURES)
+    return prep.fit_preprocessing(lab_table(spark, tables_dir), FEATURES).select("Feature", "Mean", "Scale")
 
 
 def scaled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
