@@ -31,4 +31,5 @@ def pearson(x: Column, y: Column) -> Column:
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((sxx > 0) & (syy > 0), r)
+    # Rounding can push |r| a hair past 1; clip inside the guard, since least/greatest skip NULLs.
+    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -93,7 +93,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             if i == j:
                 r = F.when(F.regr_sxx(x, x) > 0, F.lit(1.0))
             else:
-                r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson(x, y)))
+                r = pearson(x, y)
             idx[(i, j)] = len(aggs)
             aggs.append(r.alias(f"_r{len(aggs)}"))
     entries = []
@@ -120,10 +120,7 @@ def target_correlations(
             F.array(*[F.struct(F.lit(f).alias("Feature"), F.col(f"_r{i}").alias("Correlation")) for i, f in enumerate(features)])
         )
     ).where(F.col("Correlation").isNotNull())
-    ranked = long.select(
-        "Feature",
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("Correlation"))).alias("Correlation"),
-    )
+    ranked = long.select("Feature", "Correlation")
     # The ranked table has one row per feature column, so its sort is bounded by the schema.
     top_rows = ranked.orderBy(F.abs("Correlation").desc(), F.col("Feature").asc()).limit(top)
     packed = top_rows.agg(

@@ -79,7 +79,13 @@ def _kernel_factory(
 ):
     def kernel(lq: pd.DataFrame, lt: pd.DataFrame) -> pd.DataFrame:
         if lq.empty or lt.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
+            empty = {c: lq[c].to_numpy()[:0] for c in part_cols + query_key}
+            empty["metric"] = np.array([], dtype=object)
+            for c in train_key:
+                empty[f"_t_{c}"] = lt[c].to_numpy()[:0]
+            empty["Distance"] = np.array([], dtype=np.float64)
+            empty["_label"] = lt[label].to_numpy()[:0]
+            return pd.DataFrame(empty)[out_cols]
         lt = lt.sort_values(train_key, kind="stable").reset_index(drop=True)
         tx = lt[features].to_numpy(dtype=np.float64)
         ty = lt[label].to_numpy()

@@ -1,0 +1,39 @@
+"""Jobs compared with their DuckDB reference SQL on the small and the irregular table folders."""
+
+import os
+
+import pytest
+
+from cyclelife.plans import cycles, explore, profile
+from tests.helpers import assert_same, duck_rows
+
+CASES = [
+    (cycles.cycle_features, cycles.CYCLE_FEATURES_SQL),
+    (cycles.cycle_means, cycles.CYCLE_MEANS_SQL),
+    (cycles.state_of_health, cycles.STATE_OF_HEALTH_SQL),
+    (cycles.end_of_life, cycles.END_OF_LIFE_SQL),
+    (cycles.remaining_life, cycles.REMAINING_LIFE_SQL),
+    (cycles.normalized_cycle, cycles.NORMALIZED_CYCLE_SQL),
+    (cycles.labelled_cycles, cycles.LABELLED_CYCLES_SQL),
+    (cycles.eol_ratio_sensitivity, cycles.EOL_RATIO_SENSITIVITY_SQL),
+    (profile.table_overview, profile.TABLE_OVERVIEW_SQL),
+    (profile.column_profile, profile.COLUMN_PROFILE_SQL),
+    (profile.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
+    (profile.distinct_units, profile.DISTINCT_UNITS_SQL),
+    (profile.preview_rows, profile.PREVIEW_ROWS_SQL),
+    (explore.degradation_summary, explore.DEGRADATION_SUMMARY_SQL),
+    (explore.fleet_kpis, explore.FLEET_KPIS_SQL),
+    (explore.correlation_matrix, explore.CORRELATION_MATRIX_SQL),
+    (explore.light_correlation_matrix, explore.LIGHT_CORRELATION_MATRIX_SQL),
+    (explore.target_correlations, explore.TARGET_CORRELATIONS_SQL),
+    (explore.filter_units, explore.FILTER_UNITS_SQL),
+    (explore.health_curves, explore.HEALTH_CURVES_SQL),
+    (explore.selection_report, explore.SELECTION_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, job, sql):
+    tables = os.path.join(data_root, folder)
+    assert_same(job(spark, tables).toPandas(), duck_rows(sql, tables))
