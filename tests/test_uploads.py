@@ -21,7 +21,7 @@ FILES = [
     # Superseded by upload 2 (same name, later).
     (1, "a.csv", 0, [HEADER, "X,1,0,4,-1,20,2"]),
     (2, "a.csv", 5, [
-        "﻿Temperature_C,Note,Battery_ID,Cycle_Number,Time_Seconds,Voltage_V,Current_A,Capacity_Ah\r",
+        "\ufeffTemperature_C,Note,Battery_ID,Cycle_Number,Time_Seconds,Voltage_V,Current_A,Capacity_Ah\r",
         '20,"free, text",X,1,0.5,4.1,-2,1.9\r',
         '21,plain,"Y",2,NA,3.9O1,-2,1.8\r',
         "22,short,Z,3\r",
