@@ -229,3 +229,31 @@ def eol_ratio_sensitivity(
         F.coalesce(F.col(_HIT), F.col(_LAST)).alias(EOL_CYCLE),
         F.col(_HIT).isNotNull().alias("Reached"),
     )
+
+
+def upsert_cycles(
+    labelled: DataFrame | None,
+    updated: DataFrame,
+    eol_ratio: float = DEFAULT_EOL_RATIO,
+    spec: ReadingSpec = BATTERY,
+) -> DataFrame:
+    """Merge recomputed per-cycle feature rows into a labelled cycle table.
+
+    ``updated`` holds complete feature rows for every cycle that changed (gained samples or is
+    new). Those cycles replace their old rows; every unit with a changed cycle is relabelled on
+    all its rows, since its initial capacity, EOL and cycle range may move; other units keep
+    their rows untouched. The result equals labelling all cycles from scratch.
+    """
+    value_cols = [spec.unit, spec.cycle, *spec.cycle_value_columns()]
+    updated = materialize(updated.select(*value_cols))
+    if labelled is None:
+        return label_cycles(updated, eol_ratio, spec).select(*spec.labelled_columns())
+    affected = updated.select(spec.unit).distinct()
+    kept_features = labelled.select(*value_cols).join(
+        updated.select(spec.unit, spec.cycle), [spec.unit, spec.cycle], "left_anti"
+    )
+    merged = kept_features.unionByName(updated)
+    to_relabel = materialize(merged.join(affected, spec.unit, "left_semi"))
+    relabelled = label_cycles(to_relabel, eol_ratio, spec).select(*spec.labelled_columns())
+    untouched = labelled.join(affected, spec.unit, "left_anti").select(*spec.labelled_columns())
+    return untouched.unionByName(relabelled)
