@@ -52,12 +52,16 @@ def cv_neighbours(
     spec: ReadingSpec = BATTERY,
     label: str = RUL,
     folds: int = N_FOLDS,
+    only_folds: Sequence[int] | None = None,
 ) -> DataFrame:
-    """For every validation row of every fold: its ``max_k`` nearest fitting rows per metric,
-    after that fold's own median fill and scaling."""
+    """For every validation row of every fold (or of ``only_folds``): its ``max_k`` nearest
+    fitting rows per metric, after that fold's own median fill and scaling."""
     feats = list(features)
     keyed = train.select(spec.unit, F.col(spec.cycle).alias(RAW_CYCLE), *feats, label, CV_FOLD)
     fit_rows, val_rows = fold_rows(keyed, folds)
+    if only_folds is not None:
+        wanted = F.col("_cv").isin(*[int(f) for f in only_folds])
+        fit_rows, val_rows = fit_rows.where(wanted), val_rows.where(wanted)
     if stats is None:
         stats = fold_preprocessing_stats(keyed, feats, folds)
     st = stats.withColumnRenamed(CV_FOLD, "_cv")
@@ -142,3 +146,55 @@ def best_candidate(results: DataFrame) -> DataFrame:
         F.col("metric"), F.col("n_neighbors"), F.col("weights"),
     )
     return best.select("grid_index", "metric", "n_neighbors", "weights", "CV_RMSE", rendered.alias("Best_Params"))
+
+
+def resumable_fold_scores(
+    train: DataFrame,
+    features: Sequence[str],
+    grid: DataFrame,
+    out_dir: str,
+    max_units: int | None = None,
+    spec: ReadingSpec = BATTERY,
+    label: str = RUL,
+    folds: int = N_FOLDS,
+) -> DataFrame | None:
+    """Grid search that survives a stop: the work is cut into one unit per fold, scoring
+    every candidate on that fold from one shared neighbour ranking, and each finished unit's
+    scores are written under ``out_dir`` before the next starts.
+
+    A rerun with the same ``out_dir`` reuses the saved fold statistics and scores and computes
+    only the missing folds; ``max_units`` caps how many folds one run computes (a time budget).
+    Returns the full (grid_index, Fold) table once every unit is saved, else None.
+    """
+    from cyclelife.session import materialize as _mat
+    from cyclelife.sources import snapshots as snap
+
+    spark = train.sparkSession
+    feats = list(features)
+    stats_root = f"{out_dir}/fold_stats"
+    stats = snap.read_latest(spark, stats_root)
+    if stats is None:
+        keyed = train.select(spec.unit, F.col(spec.cycle).alias(RAW_CYCLE), *feats, label, CV_FOLD)
+        snap.write_version(fold_preprocessing_stats(keyed, feats, folds), stats_root, 0)
+        stats = snap.read_latest(spark, stats_root)
+    metrics = sorted(r["metric"] for r in grid.select("metric").distinct().collect())
+    max_k = int(grid.agg(F.max("n_neighbors")).first()[0])
+    done = 0
+    for fold in range(1, folds + 1):
+        unit_root = f"{out_dir}/scores/fold_{fold}"
+        if snap.versions(spark, unit_root):
+            continue
+        if max_units is not None and done >= max_units:
+            return None
+        nb = _mat(cv_neighbours(train, feats, max_k, metrics, stats, spec, label, folds, [fold]))
+        scores = score_candidates(nb, grid, folds).where(F.col(CV_FOLD) == fold)
+        snap.write_version(scores, unit_root, 0)
+        done += 1
+    saved = spark.read.parquet(f"{out_dir}/scores/*/v=*")
+    every = grid.select(
+        "grid_index", "metric", "n_neighbors", "weights",
+        F.explode(F.sequence(F.lit(1), F.lit(folds)).cast("array<bigint>")).alias(CV_FOLD),
+    )
+    return every.join(saved.select("grid_index", CV_FOLD, "RMSE"), ["grid_index", CV_FOLD], "left").select(
+        "grid_index", CV_FOLD, "metric", "n_neighbors", "weights", "RMSE"
+    )

@@ -115,6 +115,16 @@ def cv_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fold_scores(spark, tables_dir)
 
 
+def resume_grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grid search that keeps finished fold scores across stops. A run is cut off after two
+    folds, as a stopped job would be, and the restart computes only the other three."""
+    out_dir = out_dir or new_work_dir(spark, "grid-search")
+    train = _train_rows(spark, tables_dir)
+    grid = load_table(spark, tables_dir, "search_grid")
+    first = tun.resumable_fold_scores(train, FEATURES, grid, out_dir, max_units=2)
+    return first if first is not None else tun.resumable_fold_scores(train, FEATURES, grid, out_dir)
+
+
 def cv_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve best grid candidates by mean CV score."""
     return tun.leaderboard(tun.cv_results(materialize(_fold_scores(spark, tables_dir))))
