@@ -351,3 +351,15 @@ def preprocess_cycles(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_stage(prep.scaled_table(table, stats, FEATURES), f"{out_dir}/features_scaled")
     write_stage(prep.feature_profile(table), f"{out_dir}/feature_profile")
     return spark.read.parquet(f"{out_dir}/labelled_cycles")
+
+
+def approx_knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field predictions of the fixed-setting model from an inverted-file approximate search
+    (k-means clusters of the scaled lab cycles, two probed clusters per query)."""
+    from cyclelife.operators.approx_knn import approx_predict
+
+    model = _lab_model(spark, tables_dir)
+    q = mdl.scale_queries(model, field_table(spark, tables_dir))
+    key = [BATTERY.unit, mdl.RAW_CYCLE]
+    pred = approx_predict(q, model.train, FEATURES, BEST_K, BEST_WEIGHTS, key, key, RUL, BEST_METRIC)
+    return pred.select(BATTERY.unit, F.col(mdl.RAW_CYCLE).alias(BATTERY.cycle), "Predicted_RUL")
