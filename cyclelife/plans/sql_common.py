@@ -1,18 +1,20 @@
 """DuckDB SQL fragments shared by the reference queries.
 
 DuckDB lets NaN poison averages and sorts it above every number, so each reference query starts
-from readings with NaN turned into NULL, as the Spark jobs load them.
+from readings with NaN turned into NULL, as the Spark jobs load them. NaN is recognised as "not
+finite and not infinite": DuckDB can fold ``isnan`` to false from Parquet column statistics that
+do not record NaN.
 """
 
 # Raw readings with NaN as NULL, over a view named `readings` (or another source view).
 CLEAN_READINGS = """
 clean AS (
   SELECT Battery_ID, Cycle_Number,
-         CASE WHEN isnan(Time_Seconds) THEN NULL ELSE Time_Seconds END AS Time_Seconds,
-         CASE WHEN isnan(Voltage_V) THEN NULL ELSE Voltage_V END AS Voltage_V,
-         CASE WHEN isnan(Current_A) THEN NULL ELSE Current_A END AS Current_A,
-         CASE WHEN isnan(Temperature_C) THEN NULL ELSE Temperature_C END AS Temperature_C,
-         CASE WHEN isnan(Capacity_Ah) THEN NULL ELSE Capacity_Ah END AS Capacity_Ah,
+         CASE WHEN NOT isfinite(Time_Seconds) AND NOT isinf(Time_Seconds) THEN NULL ELSE Time_Seconds END AS Time_Seconds,
+         CASE WHEN NOT isfinite(Voltage_V) AND NOT isinf(Voltage_V) THEN NULL ELSE Voltage_V END AS Voltage_V,
+         CASE WHEN NOT isfinite(Current_A) AND NOT isinf(Current_A) THEN NULL ELSE Current_A END AS Current_A,
+         CASE WHEN NOT isfinite(Temperature_C) AND NOT isinf(Temperature_C) THEN NULL ELSE Temperature_C END AS Temperature_C,
+         CASE WHEN NOT isfinite(Capacity_Ah) AND NOT isinf(Capacity_Ah) THEN NULL ELSE Capacity_Ah END AS Capacity_Ah,
          Received_At
   FROM {source}
 )"""
@@ -93,3 +95,30 @@ def with_cycles(source: str = "readings") -> str:
         + ","
         + UNIT_RANGES
     )
+
+
+_CTE_NAMES = ("clean", "cycles", "first_cap", "ranges", "hits", "labelled")
+
+
+def prefixed(sql: str, prefix: str) -> str:
+    """Rename the shared CTEs (clean, cycles, ...) with ``prefix`` so that two chains, such as
+    lab and field readings, can live in one query."""
+    import re
+
+    for name in _CTE_NAMES:
+        sql = re.sub(rf"\b{name}\b", f"{prefix}{name}", sql)
+    return sql
+
+
+def labelled_ctes(source: str, prefix: str, ratio: float = 0.8) -> str:
+    """The CTE list (without WITH) of the labelled cycle table over ``source``, prefixed."""
+    body = (
+        CLEAN_READINGS.format(source="__SOURCE__").strip()
+        + ","
+        + CYCLE_FEATURES
+        + ","
+        + UNIT_RANGES
+        + ","
+        + LABELLED.format(ratio=ratio)
+    )
+    return prefixed(body, prefix).replace("__SOURCE__", source)

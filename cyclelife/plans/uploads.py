@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclelife.plans.sql_common import CLEAN_READINGS
 from cyclelife.session import new_work_dir
 from cyclelife.sources import uploads as up
 from cyclelife.sources.stage import write_stage
@@ -51,3 +52,11 @@ def stage_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_stage(table, path)
     write_stage(table, path)
     return spark.read.parquet(path)
+
+
+# The readings with NaN turned into NULL, every row kept.
+READ_READINGS_SQL = (
+    "WITH "
+    + CLEAN_READINGS.format(source="readings").strip()
+    + "\nSELECT * FROM clean"
+)
