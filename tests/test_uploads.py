@@ -57,3 +57,69 @@ def test_ingest_and_rejects(spark):
         (2, 3, "bad_number"), (2, 4, "field_count"), (3, None, "missing_columns"),
         (4, None, "empty"), (5, None, "missing_columns"), (6, 2, "bad_number"),
     }
+
+
+def _python_ingest(uploads, lines):
+    """The ingestion rules written out with Python's csv module, for comparison."""
+    import csv
+    import re
+
+    required = HEADER.split(",")
+    missing_tokens = {"", "NA", "NaN", "nan", "N/A", "NULL", "null"}
+    number = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+    integer = re.compile(r"^[+-]?\d+$")
+    latest = {}
+    for uid, name, at in uploads:
+        if name not in latest or (at, uid) > latest[name]:
+            latest[name] = (at, uid)
+    by_upload = {}
+    for uid, no, text in sorted(lines):
+        by_upload.setdefault(uid, []).append((no, text))
+    loaded, refused = {}, set()
+    for _, uid in latest.values():
+        content = by_upload.get(uid, [])
+        if not content:
+            refused.add((uid, None, "empty"))
+            continue
+        head = content[0][1].lstrip("﻿")
+        head = head[:-1] if head.endswith("\r") else head
+        names = head.split(",")
+        if any(c not in names for c in required):
+            refused.add((uid, None, "missing_columns"))
+            continue
+        for no, text in content[1:]:
+            text = text[:-1] if text.endswith("\r") else text
+            if not text.strip():
+                continue
+            fields = next(csv.reader([text]))
+            if len(fields) != len(names):
+                refused.add((uid, no, "field_count"))
+                continue
+            cell = {c: None if fields[names.index(c)] in missing_tokens else fields[names.index(c)] for c in required}
+            if any(
+                cell[c] is not None and not (integer if c == "Cycle_Number" else number).match(cell[c])
+                for c in required[1:]
+            ):
+                refused.add((uid, no, "bad_number"))
+                continue
+            loaded[(uid, no)] = (
+                cell["Battery_ID"],
+                None if cell["Cycle_Number"] is None else int(cell["Cycle_Number"]),
+                *[None if cell[c] is None else float(cell[c]) for c in required[2:]],
+            )
+    return loaded, refused
+
+
+def test_ingest_matches_python_parser(spark, data_root):
+    import os
+
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_root, folder)
+        uploads = spark.read.parquet(f"{tables}/uploads.parquet")
+        lines = spark.read.parquet(f"{tables}/upload_lines.parquet")
+        want_loaded, want_refused = _python_ingest(
+            [tuple(r) for r in uploads.collect()], [tuple(r) for r in lines.collect()]
+        )
+        got = {(r[0], r[1]): tuple(r[2:]) for r in up.ingest(uploads, lines).collect()}
+        assert got == want_loaded
+        assert {tuple(r) for r in up.rejects(uploads, lines).collect()} == want_refused
