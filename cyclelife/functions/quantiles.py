@@ -4,8 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one buffer
 on billions of samples. Here each wanted rank is first bracketed with ``percentile_approx``, then
 one pass counts the values below each bracket and gathers only the few values inside it, so
 the exact order statistics are picked from a list of about ``8 / accuracy`` of the group. A
-bracket that misses its rank (the sketch's error bound makes that rare) is redone over the whole
-group for that group only, so the answer is always exact.
+bracket that misses its rank (the sketch's error bound makes that rare) is redone with Spark's
+exact percentile for the affected groups only, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -26,76 +26,102 @@ def _interp(sorted_vals: Column, k: Column, frac: Column) -> Column:
     return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac)
 
 
-def exact_quantiles(
-    long_df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
+def column_quantiles(
+    df: DataFrame,
+    cols: Sequence[str],
     probs: Sequence[float],
-    out_names: Sequence[str],
+    group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group, the quantile at each of ``probs`` of ``value_col`` (NULLs skipped).
+    """Exact quantiles of several columns at once, in wide form.
 
-    The quantile at p is the value at 0-based position p * (n - 1) of the sorted values,
-    interpolated linearly between neighbours. Returns ``group_cols``, ``_n`` (the count of
-    non-NULL values), the ``extra_aggs`` computed in the same first pass, and ``out_names``.
-    A group whose values are all NULL is kept with NULL quantiles.
+    Per group (or once for the whole table), returns the group columns, ``_n{j}`` (non-NULL
+    count of column j), the ``extra_aggs`` and ``_q{j}_{i}`` (the quantile of column j at
+    ``probs[i]``, interpolated at position p * (n - 1)).
 
-    Groups must be few by construction (column names, folds): the per-group bracket table has
-    one row per group and is broadcast, so the values themselves are never shuffled. The result
-    is checkpointed because it is small and read twice.
+    Two passes over ``df`` and no unpivot: the first aggregates counts and approximate
+    brackets of every column; the second computes ``extra_aggs``, counts the values below each
+    bracket and gathers the few inside it. Without groups the brackets are literals; with
+    groups (few by construction, such as folds) the one-row-per-group bracket table is
+    broadcast.
     """
     g = list(group_cols)
-    v = F.col(value_col)
+    cols = list(cols)
+    np_ = len(probs)
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
-    stats = long_df.groupBy(*g).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, lows + highs, accuracy).alias("_br"),
-        *extra_aggs,
+    counts = [f"_n{j}" for j in range(len(cols))]
+    first = df.groupBy(*g).agg(
+        *[F.count(c).alias(f"_n{j}") for j, c in enumerate(cols)],
+        *[F.percentile_approx(F.col(c).cast("double"), lows + highs, accuracy).alias(f"_br{j}") for j, c in enumerate(cols)],
     )
-    extra_cols = [c for c in stats.columns if c not in set(g) | {"_n", "_br"}]
-    np_ = len(probs)
+    if g:
+        first = materialize(first)
+        source = df.join(F.broadcast(first), g)
+
+        def bound(j, k):
+            return F.col(f"_br{j}")[k]
+
+        def count_of(j):
+            return F.col(f"_n{j}")
+    else:
+        row = first.first()
+        source = df
+
+        def bound(j, k):
+            br = row[f"_br{j}"]
+            return F.lit(None).cast("double") if br is None else F.lit(float(br[k]))
+
+        def count_of(j):
+            return F.lit(int(row[f"_n{j}"])).cast("bigint")
+
     aggs = []
-    for i in range(np_):
-        lo_v = F.col("_br")[i]
-        hi_v = F.col("_br")[np_ + i]
-        inside = (v >= lo_v) & (v <= hi_v)
-        aggs += [
-            F.count_if(v < lo_v).alias(f"_below{i}"),
-            F.count_if(inside).alias(f"_inside{i}"),
-            F.collect_list(F.when(inside, v)).alias(f"_vals{i}"),
-        ]
-    second = long_df.where(v.isNotNull()).join(F.broadcast(stats.where(F.col("_n") > 0)), g)
-    picked = second.groupBy(*g).agg(*aggs)
-    joined = stats.join(picked, g, "left")
-    outs = []
-    miss = F.lit(False)
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        k = F.floor(pos).cast("bigint")
-        frac = pos - k
-        local = k - F.col(f"_below{i}")
-        ok = (local >= 0) & (local + F.when(frac > 0, 1).otherwise(0) < F.col(f"_inside{i}"))
-        miss = miss | ((F.col("_n") > 0) & ~ok)
-        outs.append(
-            F.when(ok, _interp(F.array_sort(F.col(f"_vals{i}")), local, frac)).alias(out_names[i])
+    for j, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        for i in range(np_):
+            lo, hi = bound(j, i), bound(j, np_ + i)
+            inside = (v >= lo) & (v <= hi)
+            aggs += [
+                F.count_if(v < lo).alias(f"_below{j}_{i}"),
+                F.count_if(inside).alias(f"_inside{j}_{i}"),
+                F.collect_list(F.when(inside, v)).alias(f"_vals{j}_{i}"),
+            ]
+    if g:
+        second = source.groupBy(*g, *counts).agg(*extra_aggs, *aggs)
+    else:
+        second = source.agg(*extra_aggs, *aggs).select(
+            *[count_of(j).alias(f"_n{j}") for j in range(len(cols))], "*"
         )
-    result = materialize(joined.select(*g, "_n", *extra_cols, *outs, miss.alias("_miss")))
+    extra_names = [c for c in second.columns if c not in set(g) | set(counts) and not c.startswith(("_below", "_inside", "_vals"))]
+    outs, misses = [], []
+    for j in range(len(cols)):
+        n = F.col(f"_n{j}")
+        for i, p in enumerate(probs):
+            pos = F.lit(float(p)) * (n - 1)
+            k = F.floor(pos).cast("bigint")
+            frac = pos - k
+            local = k - F.col(f"_below{j}_{i}")
+            ok = (local >= 0) & (local + F.when(frac > 0, 1).otherwise(0) < F.col(f"_inside{j}_{i}"))
+            misses.append((n > 0) & ~ok)
+            outs.append(F.when(ok, _interp(F.array_sort(F.col(f"_vals{j}_{i}")), local, frac)).alias(f"_q{j}_{i}"))
+    miss = misses[0]
+    for m in misses[1:]:
+        miss = miss | m
+    result = materialize(second.select(*g, *counts, *extra_names, *outs, miss.alias("_miss")))
     if result.where(F.col("_miss")).limit(1).count() == 0:
         return result.drop("_miss")
-    good = result.where(~F.col("_miss")).drop("_miss")
-    bad = result.where(F.col("_miss")).drop(*out_names, "_miss")
-    retry = long_df.join(F.broadcast(bad.select(*g)), g).groupBy(*g).agg(
-        *[F.percentile(v, float(p)).alias(out_names[i]) for i, p in enumerate(probs)]
-    )
-    return good.unionByName(bad.join(retry, g))
-
-
-def exact_median(
-    long_df: DataFrame, group_cols: Sequence[str], value_col: str, out_name: str = "Median"
-) -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle values."""
-    return exact_quantiles(long_df, group_cols, value_col, [0.5], [out_name])
+    # A bracket missed its rank: recompute the affected groups with exact percentiles.
+    exact = [
+        F.percentile(F.col(c).cast("double"), float(p)).alias(f"_q{j}_{i}")
+        for j, c in enumerate(cols)
+        for i, p in enumerate(probs)
+    ]
+    if not g:
+        return df.agg(*[F.count(c).alias(f"_n{j}") for j, c in enumerate(cols)], *extra_aggs, *exact)
+    bad = result.where(F.col("_miss")).select(*g)
+    redo = df.join(F.broadcast(bad), g).groupBy(*g).agg(*exact)
+    qnames = [f"_q{j}_{i}" for j in range(len(cols)) for i in range(np_)]
+    fixed = result.where(F.col("_miss")).drop(*qnames, "_miss").join(redo, g)
+    return result.where(~F.col("_miss")).drop("_miss").unionByName(fixed)

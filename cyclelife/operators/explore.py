@@ -77,33 +77,57 @@ def fleet_kpis(summary: DataFrame, eol_ratio: float = DEFAULT_EOL_RATIO, unit: s
     )
 
 
+def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson's r for each (x, y) column pair as (_pair, Correlation), _pair indexing ``pairs``.
+
+    Each row is unfolded into one (pair, x, y) row per pair and grouped by pair, so a handful of
+    small aggregates per group run with map-side combining instead of one very wide aggregate.
+    r uses the rows where both values are present; it is NULL with fewer than two complete pairs
+    or a constant side. A pair of a column with itself gives 1 whenever r is defined.
+    """
+    unfolded = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("_pair"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+                for i, (a, b) in enumerate(pairs)
+            ]
+        )
+    )
+    long = df.select(unfolded.alias("_s")).select("_s.*")
+    x, y = F.col("_x"), F.col("_y")
+    same = F.array(*[F.lit(a == b) for a, b in pairs])
+    grouped = long.groupBy("_pair").agg(pearson(x, y).alias("_r"), F.regr_sxx(x, x).alias("_sxx"))
+    return grouped.select(
+        "_pair",
+        F.when(same[F.col("_pair")], F.when(F.col("_sxx") > 0, F.lit(1.0))).otherwise(F.col("_r")).alias("Correlation"),
+    )
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson's r of every ordered pair of ``cols`` as (Column_A, Column_B, Correlation).
 
-    One pass: a single aggregate computes each unordered pair's co-moments over the rows where
-    both values are present; the one-row result is unfolded into both orders and the diagonal.
-    r is NULL with fewer than two complete pairs or a constant side, and clipped to [-1, 1].
+    Each unordered pair (and each diagonal entry) is computed once and then written in both
+    orders; r is clipped to [-1, 1].
     """
     cols = list(cols)
-    aggs, idx = [], {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            if i == j:
-                r = F.when(F.regr_sxx(x, x) > 0, F.lit(1.0))
-            else:
-                r = pearson(x, y)
-            idx[(i, j)] = len(aggs)
-            aggs.append(r.alias(f"_r{len(aggs)}"))
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            k = idx[(min(i, j), max(i, j))]
-            entries.append(
-                F.struct(F.lit(a).alias("Column_A"), F.lit(b).alias("Column_B"), F.col(f"_r{k}").alias("Correlation"))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    r = pairwise_pearson(df, pairs)
+    names = F.array(
+        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs]
+    )
+    one_way = r.select(names[F.col("_pair")].alias("_n"), "Correlation")
+    both = one_way.select(
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("_n.a").alias("Column_A"), F.col("_n.b").alias("Column_B")),
+                    F.struct(F.col("_n.b").alias("Column_A"), F.col("_n.a").alias("Column_B")),
+                )
             )
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+        ).alias("_k"),
+        "Correlation",
+    )
+    return both.select("_k.Column_A", "_k.Column_B", "Correlation")
 
 
 def target_correlations(
@@ -111,16 +135,12 @@ def target_correlations(
 ) -> DataFrame:
     """The ``top`` features most correlated with ``target`` (by |r|, ties by name) with the
     sign of each relation; undefined correlations are dropped."""
-    t = F.col(target).cast("double")
-    one = labelled.agg(
-        *[pearson(F.col(f).cast("double"), t).alias(f"_r{i}") for i, f in enumerate(features)]
+    features = list(features)
+    r = pairwise_pearson(labelled, [(f, target) for f in features])
+    names = F.array(*[F.lit(f) for f in features])
+    ranked = r.where(F.col("Correlation").isNotNull()).select(
+        names[F.col("_pair")].alias("Feature"), "Correlation"
     )
-    long = one.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(f).alias("Feature"), F.col(f"_r{i}").alias("Correlation")) for i, f in enumerate(features)])
-        )
-    ).where(F.col("Correlation").isNotNull())
-    ranked = long.select("Feature", "Correlation")
     # The ranked table has one row per feature column, so its sort is bounded by the schema.
     top_rows = ranked.orderBy(F.abs("Correlation").desc(), F.col("Feature").asc()).limit(top)
     packed = top_rows.agg(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelife.functions.quantiles import exact_quantiles
+from cyclelife.functions.quantiles import column_quantiles
 from cyclelife.spec import BATTERY, RUL, ReadingSpec
 
 
@@ -41,16 +41,6 @@ def feature_profile(table: DataFrame, skip: Sequence[str] = (BATTERY.unit,)) ->
     return counts.select(F.inline(F.array(*entries)))
 
 
-def long_features(df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., Feature, _v) with one row per input row and feature, values as doubles."""
-    stacked = F.explode(
-        F.array(
-            *[F.struct(F.lit(f).alias("Feature"), F.col(f).cast("double").alias("_v")) for f in features]
-        )
-    )
-    return df.select(*group_cols, stacked.alias("_s")).select(*group_cols, "_s.Feature", "_s._v")
-
-
 def fit_preprocessing(
     df: DataFrame,
     features: Sequence[str],
@@ -65,37 +55,43 @@ def fit_preprocessing(
     std of the filled values follow from the non-NULL count, mean and sum of squared deviations
     plus ``Filled`` copies of the median (Chan's parallel-variance update), so filling needs no
     extra pass. A std of 0 becomes a scale of 1; a feature without any value gets mean 0 and
-    scale 1.
+    scale 1. The features are aggregated column-wise, without unpivoting the rows.
     """
     g = list(group_cols)
-    long = long_features(df, features, g)
-    v = F.col("_v")
-    extra = [
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg(v).alias("_mean_nn"),
-        (F.var_pop(v) * F.count(v)).alias("_m2_nn"),
-    ]
+    feats = list(features)
+    extra = [F.count(F.lit(1)).alias("_rows")]
+    for j, f in enumerate(feats):
+        x = F.col(f).cast("double")
+        extra += [F.avg(x).alias(f"_mean{j}"), (F.var_pop(x) * F.count(x)).alias(f"_m2{j}")]
     if approx_accuracy:
-        med = long.groupBy(*g, "Feature").agg(
-            F.count(v).alias("_n"), *extra, F.percentile_approx(v, 0.5, approx_accuracy).alias("Median")
+        wide = df.groupBy(*g).agg(
+            *[F.count(f).alias(f"_n{j}") for j, f in enumerate(feats)],
+            *extra,
+            *[F.percentile_approx(F.col(f).cast("double"), 0.5, approx_accuracy).alias(f"_q{j}_0") for j, f in enumerate(feats)],
         )
     else:
-        med = exact_quantiles(long, [*g, "Feature"], "_v", [0.5], ["Median"], extra_aggs=extra)
-    n = F.col("_n").cast("double")
+        wide = column_quantiles(df, feats, [0.5], g, extra_aggs=extra)
     total = F.col("_rows").cast("double")
-    k = total - n
-    m = F.col("Median")
-    mean = (n * F.col("_mean_nn") + k * m) / total
-    m2 = F.col("_m2_nn") + (F.col("_mean_nn") - m) * (F.col("_mean_nn") - m) * n * k / total
-    std = F.sqrt(F.greatest(m2 / total, F.lit(0.0)))
-    return med.select(
-        *g,
-        "Feature",
-        "Median",
-        (F.col("_rows") - F.col("_n")).cast("bigint").alias("Filled"),
-        F.when(F.col("_n") > 0, mean).otherwise(F.lit(0.0)).alias("Mean"),
-        F.when((F.col("_n") > 0) & (std > 0), std).otherwise(F.lit(1.0)).alias("Scale"),
-    )
+    entries = []
+    for j, f in enumerate(feats):
+        n = F.col(f"_n{j}").cast("double")
+        k = total - n
+        m = F.col(f"_q{j}_0")
+        mean_nn = F.col(f"_mean{j}")
+        mean = (n * mean_nn + k * m) / total
+        m2 = F.col(f"_m2{j}") + (mean_nn - m) * (mean_nn - m) * n * k / total
+        std = F.sqrt(F.greatest(m2 / total, F.lit(0.0)))
+        has = F.col(f"_n{j}") > 0
+        entries.append(
+            F.struct(
+                F.lit(f).alias("Feature"),
+                m.alias("Median"),
+                (F.col("_rows") - F.col(f"_n{j}")).cast("bigint").alias("Filled"),
+                F.when(has, mean).otherwise(F.lit(0.0)).alias("Mean"),
+                F.when(has & (std > 0), std).otherwise(F.lit(1.0)).alias("Scale"),
+            )
+        )
+    return wide.select(*g, F.inline(F.array(*entries)))
 
 
 def fit_medians(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclelife.functions.columns import is_missing
-from cyclelife.functions.quantiles import exact_quantiles
+from cyclelife.functions.quantiles import column_quantiles
 from cyclelife.spec import BATTERY, ReadingSpec
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -61,14 +61,6 @@ def column_profile(df: DataFrame, with_rows: bool = False) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Numeric columns stacked into (Column, _v) pairs, values as doubles."""
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("Column"), F.col(c).cast("double").alias("_v")) for c in cols])
-    )
-    return df.select(stacked.alias("_s")).select("_s.Column", "_s._v")
-
-
 def describe_numeric(
     df: DataFrame, cols: Sequence[str] | None = None, approx_accuracy: int | None = None
 ) -> DataFrame:
@@ -76,41 +68,48 @@ def describe_numeric(
 
     Quartiles are exact and interpolated at position p * (n - 1) unless ``approx_accuracy`` is
     given, in which case they come from ``percentile_approx`` at that accuracy: each is a value
-    of the column whose rank is within ``n / approx_accuracy`` of the exact one.
+    of the column whose rank is within ``n / approx_accuracy`` of the exact one. Both forms read
+    the table column-wise in one aggregate per pass; the exact form takes two passes.
     """
     cols = list(cols or numeric_columns(df))
-    moments = df.agg(
-        *[
-            F.struct(
-                F.count(c).alias("Count"),
-                F.avg(F.col(c).cast("double")).alias("Mean"),
-                F.stddev_samp(F.col(c).cast("double")).alias("Std"),
-                F.min(F.col(c).cast("double")).alias("Min"),
-                F.max(F.col(c).cast("double")).alias("Max"),
-            ).alias(f"_s{i}")
-            for i, c in enumerate(cols)
+    moments = []
+    for j, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        moments += [
+            F.avg(x).alias(f"_mean{j}"),
+            F.stddev_samp(x).alias(f"_std{j}"),
+            F.min(x).alias(f"_min{j}"),
+            F.max(x).alias(f"_max{j}"),
         ]
-    ).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("Column"), F.col(f"_s{i}.*"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        )
-    )
-    long = _long_numeric(df, cols)
     if approx_accuracy:
-        q = long.groupBy("Column").agg(
-            F.percentile_approx("_v", list(QUARTILES), approx_accuracy).alias("_q")
+        wide = df.agg(
+            *[F.count(c).alias(f"_n{j}") for j, c in enumerate(cols)],
+            *moments,
+            *[
+                F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), approx_accuracy).alias(f"_a{j}")
+                for j, c in enumerate(cols)
+            ],
+        ).select(
+            "*",
+            *[F.col(f"_a{j}")[i].alias(f"_q{j}_{i}") for j in range(len(cols)) for i in range(3)],
         )
-        q = q.select("Column", *[F.col("_q")[i].alias(n) for i, n in enumerate(("P25", "P50", "P75"))])
     else:
-        q = exact_quantiles(long, ["Column"], "_v", QUARTILES, ("P25", "P50", "P75")).drop("_n")
-    return moments.join(q, "Column", "left").select(
-        "Column", "Count", "Mean", "Std", "Min", "P25", "P50", "P75", "Max"
-    )
+        wide = column_quantiles(df, cols, QUARTILES, extra_aggs=moments)
+    entries = [
+        F.struct(
+            F.lit(c).alias("Column"),
+            F.col(f"_n{j}").cast("bigint").alias("Count"),
+            F.col(f"_mean{j}").alias("Mean"),
+            F.col(f"_std{j}").alias("Std"),
+            F.col(f"_min{j}").alias("Min"),
+            F.col(f"_q{j}_0").alias("P25"),
+            F.col(f"_q{j}_1").alias("P50"),
+            F.col(f"_q{j}_2").alias("P75"),
+            F.col(f"_max{j}").alias("Max"),
+        )
+        for j, c in enumerate(cols)
+    ]
+    return wide.select(F.inline(F.array(*entries)))
 
 
 def distinct_units(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:

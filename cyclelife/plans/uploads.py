@@ -30,9 +30,9 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Load the current upload of every file into a readings table, writing quarantined lines
     beside it. Rerunning replaces both tables, so every line is loaded once."""
     out_dir = out_dir or new_work_dir(spark, "ingest")
-    uploads, lines = _inputs(spark, tables_dir)
-    write_stage(up.rejects(uploads, lines), f"{out_dir}/quarantine")
-    write_stage(up.ingest(uploads, lines), f"{out_dir}/readings")
+    loaded, refused = up.ingest_with_rejects(*_inputs(spark, tables_dir))
+    write_stage(refused, f"{out_dir}/quarantine")
+    write_stage(loaded, f"{out_dir}/readings")
     return spark.read.parquet(f"{out_dir}/readings")
 
 

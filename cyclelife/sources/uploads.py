@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclelife.session import materialize
 from cyclelife.sources.readings import MISSING_TOKENS
 from cyclelife.spec import BATTERY, ReadingSpec
 
@@ -77,10 +78,16 @@ def _cell(fields: Column, header: Column, name: str) -> Column:
     return F.when(raw.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(raw)
 
 
-def parse_lines(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
+def _current_headers(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec) -> DataFrame:
+    return upload_headers(uploads.join(latest_uploads(uploads), "upload_id", "left_semi"), lines, spec)
+
+
+def parse_lines(
+    uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY, current: DataFrame | None = None
+) -> DataFrame:
     """Data lines of accepted, current uploads with their parsed cells and a ``Reason``
     (NULL for a loadable line, else 'field_count' or 'bad_number')."""
-    current = upload_headers(uploads.join(latest_uploads(uploads), "upload_id", "left_semi"), lines, spec)
+    current = current if current is not None else _current_headers(uploads, lines, spec)
     accepted = current.where(F.col("Accepted")).select("upload_id", "header")
     text = _strip_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (F.trim(text) != "")).select(
@@ -117,22 +124,37 @@ def parse_lines(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTER
     return reasoned.select("upload_id", "line_no", *typed, "Reason")
 
 
-def ingest(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
-    """Loaded readings: one row per readable data line of an accepted, current upload."""
-    parsed = parse_lines(uploads, lines, spec)
+def _loaded(parsed: DataFrame, spec: ReadingSpec) -> DataFrame:
     return parsed.where(F.col("Reason").isNull()).select("upload_id", "line_no", *spec.required)
 
 
-def rejects(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
-    """What ingestion refuses: current uploads that are empty or lack required columns
-    (line_no NULL), and quarantined data lines of accepted uploads."""
-    current = upload_headers(uploads.join(latest_uploads(uploads), "upload_id", "left_semi"), lines, spec)
+def _refused(current: DataFrame, parsed: DataFrame) -> DataFrame:
     refused = current.where(~F.col("Accepted")).select(
         "upload_id",
         F.lit(None).cast("bigint").alias("line_no"),
         F.when(F.col("_empty"), F.lit("empty")).otherwise(F.lit("missing_columns")).alias("Reason"),
     )
-    bad_lines = parse_lines(uploads, lines, spec).where(F.col("Reason").isNotNull()).select(
-        "upload_id", "line_no", "Reason"
-    )
+    bad_lines = parsed.where(F.col("Reason").isNotNull()).select("upload_id", "line_no", "Reason")
     return refused.unionByName(bad_lines)
+
+
+def ingest(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
+    """Loaded readings: one row per readable data line of an accepted, current upload."""
+    return _loaded(parse_lines(uploads, lines, spec), spec)
+
+
+def rejects(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
+    """What ingestion refuses: current uploads that are empty or lack required columns
+    (line_no NULL), and quarantined data lines of accepted uploads."""
+    current = _current_headers(uploads, lines, spec)
+    return _refused(current, parse_lines(uploads, lines, spec, current))
+
+
+def ingest_with_rejects(
+    uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY
+) -> tuple[DataFrame, DataFrame]:
+    """(loaded readings, rejects) from a single parse of the lines, which is checkpointed so
+    that writing both outputs reads the lines once."""
+    current = materialize(_current_headers(uploads, lines, spec))
+    parsed = materialize(parse_lines(uploads, lines, spec, current))
+    return _loaded(parsed, spec), _refused(current, parsed)

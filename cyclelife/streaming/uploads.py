@@ -68,10 +68,8 @@ def stream_ingest_uploads(events: DataFrame, out_dir: str, checkpoint_dir: str)
         sub_uploads = materialize(uploads.join(names, "file_name", "left_semi"))
         sub_lines = lines.join(sub_uploads.select("upload_id"), "upload_id", "left_semi")
         ids = sub_uploads.select("upload_id")
-        for root, fresh in (
-            (loaded_root, up.ingest(sub_uploads, sub_lines)),
-            (quarantine_root, up.rejects(sub_uploads, sub_lines)),
-        ):
+        loaded, refused = up.ingest_with_rejects(sub_uploads, sub_lines)
+        for root, fresh in ((loaded_root, loaded), (quarantine_root, refused)):
             v = snap.latest_before(spark, root, batch_id)
             merged = fresh
             if v is not None:

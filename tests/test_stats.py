@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cyclelife.functions.quantiles import exact_quantiles
+from cyclelife.functions.quantiles import column_quantiles
 from cyclelife.operators import evaluate as ev
 from cyclelife.operators import explore as ex
 from cyclelife.operators import prepare as prep
@@ -23,12 +23,18 @@ def test_quartiles_and_std(spark):
 def test_exact_quantiles_match_numpy(spark, n):
     rng = np.random.default_rng(n)
     vals = np.round(rng.exponential(size=n), 2)  # rounded so that ties occur
-    df = spark.createDataFrame([("g", float(v)) for v in vals] + [("g", None), ("empty", None)], "g string, v double")
+    df = spark.createDataFrame(
+        [("g", float(v), float(-v)) for v in vals] + [("g", None, None), ("empty", None, None)], "g string, v double, w double"
+    )
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    out = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, [f"q{i}" for i in range(5)], accuracy=100).collect()}
-    for i, p in enumerate(probs):
-        assert out["g"][f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12)
-    assert out["empty"]["q2"] is None and out["empty"]["_n"] == 0
+    for accuracy in (100, 100_000):
+        out = {r["g"]: r for r in column_quantiles(df, ["v", "w"], probs, ["g"], accuracy=accuracy).collect()}
+        for i, p in enumerate(probs):
+            assert out["g"][f"_q0_{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12)
+            assert out["g"][f"_q1_{i}"] == pytest.approx(np.quantile(-vals, p), rel=1e-12)
+        assert out["empty"]["_q0_2"] is None and out["empty"]["_n0"] == 0
+    whole = column_quantiles(df.where("g = 'g'"), ["v"], probs).first()
+    assert whole["_q0_2"] == pytest.approx(np.quantile(vals, 0.5), rel=1e-12)
 
 
 def test_pairwise_complete_correlation(spark):
