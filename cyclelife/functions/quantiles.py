@@ -10,6 +10,7 @@ exact percentile for the affected groups only, so the answer is always exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,15 @@ from pyspark.sql import functions as F
 from cyclelife.session import materialize
 
 DEFAULT_ACCURACY = 100_000
+# Most values gathered per bracket; the sketch accuracy is chosen so that a bracket of
+# +-4/accuracy around a rank holds about this many values at most.
+MAX_BRACKET_VALUES = 1 << 20
+
+
+def bracket_accuracy(rows: int) -> int:
+    """Sketch accuracy for a column of ``rows`` values: coarse (cheap) for small inputs, fine
+    enough for large ones that the exact selection step stays within one task's memory."""
+    return int(min(1_000_000, max(1_000, math.ceil(8 * rows / MAX_BRACKET_VALUES))))
 
 
 def _interp(sorted_vals: Column, k: Column, frac: Column) -> Column:
@@ -31,7 +41,7 @@ def column_quantiles(
     cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
     extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact quantiles of several columns at once, in wide form.
@@ -44,11 +54,13 @@ def column_quantiles(
     brackets of every column; the second computes ``extra_aggs``, counts the values below each
     bracket and gathers the few inside it. Without groups the brackets are literals; with
     groups (few by construction, such as folds) the one-row-per-group bracket table is
-    broadcast.
+    broadcast. By default the sketch accuracy follows the row count (``bracket_accuracy``).
     """
     g = list(group_cols)
     cols = list(cols)
     np_ = len(probs)
+    if accuracy is None:
+        accuracy = bracket_accuracy(df.count())
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
