@@ -257,3 +257,43 @@ def upsert_cycles(
     relabelled = label_cycles(to_relabel, eol_ratio, spec).select(*spec.labelled_columns())
     untouched = labelled.join(affected, spec.unit, "left_anti").select(*spec.labelled_columns())
     return untouched.unionByName(relabelled)
+
+
+def remaining_life_by_ratio(
+    cycles: DataFrame, ratios: list[float], spec: ReadingSpec = BATTERY
+) -> DataFrame:
+    """RUL of every cycle under each EOL ratio: (unit, cycle, EOL_Ratio, RUL_Cycles).
+
+    ``cycles`` is a per-cycle table with the capacity column (checkpointed, it is read three
+    times). Each cycle is tested against every ratio with the product-first formula of
+    ``end_of_life``; the fan-out is the fixed number of ratios.
+    """
+    arr = F.array(*[F.lit(float(r)) for r in ratios])
+    ranges = unit_ranges(cycles, spec)
+    with_initial = cycles.select(spec.unit, spec.cycle, spec.capacity).join(
+        ranges.select(spec.unit, INITIAL_CAPACITY), spec.unit
+    )
+    hits = (
+        with_initial.select(
+            spec.unit,
+            spec.cycle,
+            F.explode(F.filter(arr, lambda r: F.col(spec.capacity) <= r * F.col(INITIAL_CAPACITY))).alias("EOL_Ratio"),
+        )
+        .groupBy(spec.unit, "EOL_Ratio")
+        .agg(F.min(spec.cycle).alias(_HIT))
+    )
+    eol = (
+        ranges.select(spec.unit, _LAST, F.explode(arr).alias("EOL_Ratio"))
+        .join(hits, [spec.unit, "EOL_Ratio"], "left")
+        .select(spec.unit, "EOL_Ratio", F.coalesce(F.col(_HIT), F.col(_LAST)).alias(EOL_CYCLE))
+    )
+    return (
+        cycles.select(spec.unit, spec.cycle)
+        .join(eol, spec.unit)
+        .select(
+            spec.unit,
+            spec.cycle,
+            "EOL_Ratio",
+            F.greatest(F.col(EOL_CYCLE) - F.col(spec.cycle), F.lit(0)).cast("bigint").alias(RUL),
+        )
+    )

@@ -80,12 +80,17 @@ def cv_neighbours(
     )
 
 
-def score_candidates(nb: DataFrame, grid: DataFrame, folds: int = N_FOLDS) -> DataFrame:
+def score_candidates(
+    nb: DataFrame, grid: DataFrame, folds: int = N_FOLDS, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """RMSE per (grid_index, Fold) from the fold neighbour rankings.
 
     A candidate whose k exceeds the fold's fitting rows has no rank-k row and scores NULL.
+    ``extra_keys`` (such as an EOL ratio that changes the labels) score several label sets
+    from the same ranking; they must then be columns of ``grid`` as well.
     """
-    key = ["_cv", BATTERY.unit, RAW_CYCLE, "metric"]
+    ek = list(extra_keys)
+    key = [*ek, "_cv", BATTERY.unit, RAW_CYCLE, "metric"]
     upto = Window.partitionBy(*key).orderBy("Neighbour_Rank").rowsBetween(Window.unboundedPreceding, 0)
     y = F.col("Neighbour_Label").cast("double")
     d = F.col("Distance")
@@ -98,21 +103,26 @@ def score_candidates(nb: DataFrame, grid: DataFrame, folds: int = N_FOLDS) -> Da
         F.sum(F.when(d > 0, 1.0 / d).otherwise(0.0)).over(upto).alias("_sw"),
     )
     # The search grid is a small fixed table of candidates.
-    cand = F.broadcast(grid.select("grid_index", F.col("metric").alias("_gm"), "n_neighbors", "weights"))
-    at_k = sums.join(cand, (F.col("metric") == F.col("_gm")) & (F.col("Neighbour_Rank") == F.col("n_neighbors")))
+    cand = F.broadcast(
+        grid.select(*[F.col(k).alias(f"_g{k}") for k in ek], "grid_index", F.col("metric").alias("_gm"), "n_neighbors", "weights")
+    )
+    cond = (F.col("metric") == F.col("_gm")) & (F.col("Neighbour_Rank") == F.col("n_neighbors"))
+    for k in ek:
+        cond = cond & (F.col(k) == F.col(f"_g{k}"))
+    at_k = sums.join(cand, cond)
     pred = F.when(
         F.col("weights") == "uniform", F.col("_sy") / F.col("Neighbour_Rank")
     ).otherwise(
         F.when(F.col("_nz") > 0, F.col("_szy") / F.col("_nz")).otherwise(F.col("_swy") / F.col("_sw"))
     )
     err = F.col("_actual").cast("double") - pred
-    scores = at_k.groupBy("grid_index", F.col("_cv").alias(CV_FOLD)).agg(F.sqrt(F.avg(err * err)).alias("RMSE"))
+    scores = at_k.groupBy(*ek, "grid_index", F.col("_cv").alias(CV_FOLD)).agg(F.sqrt(F.avg(err * err)).alias("RMSE"))
     every = grid.select(
-        "grid_index", "metric", "n_neighbors", "weights",
+        *ek, "grid_index", "metric", "n_neighbors", "weights",
         F.explode(F.sequence(F.lit(1), F.lit(folds)).cast("array<bigint>")).alias(CV_FOLD),
     )
-    return every.join(scores, ["grid_index", CV_FOLD], "left").select(
-        "grid_index", CV_FOLD, "metric", "n_neighbors", "weights", "RMSE"
+    return every.join(scores, [*ek, "grid_index", CV_FOLD], "left").select(
+        *ek, "grid_index", CV_FOLD, "metric", "n_neighbors", "weights", "RMSE"
     )
 
 
