@@ -70,7 +70,6 @@ def column_quantiles(
         *[F.percentile_approx(F.col(c).cast("double"), lows + highs, accuracy).alias(f"_br{j}") for j, c in enumerate(cols)],
     )
     if g:
-        first = materialize(first)
         source = df.join(F.broadcast(first), g)
 
         def bound(j, k):

@@ -9,6 +9,9 @@ by the cell size, no side is broadcast or collected, and only k rows per query a
 the kernel. Optional partition columns (such as a cross-validation fold) restrict pairs to
 rows of the same partition.
 
+With a single training block the merge is skipped: each query then meets all its training rows
+in one cell and the kernel's local ranks are the global ones.
+
 Distances are summed feature by feature in a fixed order, never expanded into dot products,
 so exact duplicates are at distance exactly 0 and ties are stable. Ties in distance go to the
 smaller training key.
@@ -85,6 +88,7 @@ def _kernel_factory(
                 empty[f"_t_{c}"] = lt[c].to_numpy()[:0]
             empty["Distance"] = np.array([], dtype=np.float64)
             empty["_label"] = lt[label].to_numpy()[:0]
+            empty["_local_rank"] = np.array([], dtype=np.int64)
             return pd.DataFrame(empty)[out_cols]
         lt = lt.sort_values(train_key, kind="stable").reset_index(drop=True)
         tx = lt[features].to_numpy(dtype=np.float64)
@@ -105,6 +109,7 @@ def _kernel_factory(
                     out[f"_t_{c}"] = lt[c].to_numpy()[flat]
                 out["Distance"] = np.take_along_axis(d, idx, axis=1).reshape(-1)
                 out["_label"] = ty[flat]
+                out["_local_rank"] = np.tile(np.arange(1, kk + 1, dtype=np.int64), d.shape[0])
                 frames.append(pd.DataFrame(out))
         return pd.concat(frames, ignore_index=True)[out_cols]
 
@@ -172,18 +177,24 @@ def nearest_neighbours(
     fields += [T.StructField(f"_t_{c}", _spark_type(t_types[c])) for c in train_key]
     fields.append(T.StructField("Distance", T.DoubleType()))
     fields.append(T.StructField("_label", _spark_type(t_types[label])))
+    fields.append(T.StructField("_local_rank", T.LongType()))
     schema = T.StructType(fields)
     kernel = _kernel_factory(
         part_cols, query_key, train_key, features, "_label", k, metrics, schema.fieldNames()
     )
     cell = [*part_cols, "_qb", "_tb"]
     candidates = q_rep.groupBy(*cell).cogroup(t_rep.groupBy(*cell)).applyInPandas(kernel, schema)
-    w = Window.partitionBy(*part_cols, *query_key, "metric").orderBy(
-        "Distance", *[f"_t_{c}" for c in train_key]
-    )
-    ranked = candidates.withColumn("Neighbour_Rank", F.row_number().over(w)).where(
-        F.col("Neighbour_Rank") <= k
-    )
+    if b == 1:
+        # One training block: every query meets all its training rows in a single cell, whose
+        # local ranks are already the global ones, so no merge shuffle is needed.
+        ranked = candidates.withColumnRenamed("_local_rank", "Neighbour_Rank")
+    else:
+        w = Window.partitionBy(*part_cols, *query_key, "metric").orderBy(
+            "Distance", *[f"_t_{c}" for c in train_key]
+        )
+        ranked = candidates.withColumn("Neighbour_Rank", F.row_number().over(w)).where(
+            F.col("Neighbour_Rank") <= k
+        )
     return ranked.select(
         *part_cols, *query_key, "metric",
         F.col("Neighbour_Rank").cast("bigint").alias("Neighbour_Rank"),

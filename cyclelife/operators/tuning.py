@@ -90,12 +90,13 @@ def score_candidates(
     from the same ranking; they must then be columns of ``grid`` as well.
     """
     ek = list(extra_keys)
-    key = [*ek, "_cv", BATTERY.unit, RAW_CYCLE, "metric"]
+    # The same keys as the neighbour ranking's window, so its partitioning is reused.
+    key = [*ek, "_cv", BATTERY.unit, RAW_CYCLE, "_actual", "metric"]
     upto = Window.partitionBy(*key).orderBy("Neighbour_Rank").rowsBetween(Window.unboundedPreceding, 0)
     y = F.col("Neighbour_Label").cast("double")
     d = F.col("Distance")
     sums = nb.select(
-        *key, "_actual", "Neighbour_Rank",
+        *key, "Neighbour_Rank",
         F.sum(y).over(upto).alias("_sy"),
         F.sum(F.when(d == 0, 1).otherwise(0)).over(upto).alias("_nz"),
         F.sum(F.when(d == 0, y).otherwise(0.0)).over(upto).alias("_szy"),
