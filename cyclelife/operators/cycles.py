@@ -183,7 +183,7 @@ def remaining_life(
 
 def normalized_cycle(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
     """Per cycle: (cycle - first) / max(last - first, 1) within its unit."""
-    cycles = keyed_readings(readings, spec).select(spec.unit, spec.cycle).distinct()
+    cycles = materialize(keyed_readings(readings, spec).select(spec.unit, spec.cycle).distinct())
     ranges = cycles.groupBy(spec.unit).agg(
         F.min(spec.cycle).alias(_FIRST), F.max(spec.cycle).alias(_LAST)
     )
