@@ -2,9 +2,9 @@
 
 Rows are ordered by a seeded MD5 hash of their key, which no partitioning or input order can
 change. The global rank in that order is computed without a single-partition window: rows are
-bucketed by the first three hex digits of the hash (4096 buckets, a fixed bound), each bucket's
-count and running offset come from a 4096-row table that is broadcast, and the rank inside a
-bucket is a ``row_number`` over that bucket only.
+bucketed by the first four hex digits of the hash (65536 buckets, a fixed bound), each bucket's
+count and running offset come from a table of at most 65536 rows that is broadcast, and the rank
+inside a bucket is a ``row_number`` over that bucket only (about n / 65536 rows).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from cyclelife.spec import N_FOLDS, SEED, TEST_SHARE
 
 _HASH = "_h"
 _BUCKET = "_bucket"
-BUCKET_HEX_DIGITS = 3
+BUCKET_HEX_DIGITS = 4
 
 
 def seeded_rank(df: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -28,7 +28,7 @@ def seeded_rank(df: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFra
         _BUCKET, F.conv(F.substring(_HASH, 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
     )
     counts = hashed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_c"))
-    # At most 16^3 rows: the offsets table is bounded whatever the input size.
+    # At most 16^4 rows: the offsets table is bounded whatever the input size.
     everything = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

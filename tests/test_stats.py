@@ -89,3 +89,20 @@ def test_median_fill_and_scale(spark):
     scaled = prep.apply_preprocessing(df, prep.fit_preprocessing(df, ["a", "b", "c"]), ["a", "b", "c"]).collect()
     assert all(r["c"] == 0.0 and r["b"] == 0.0 for r in scaled)
     assert np.mean([r["a"] for r in scaled]) == pytest.approx(0.0, abs=1e-12)
+
+
+def test_fold_statistics_ignore_test_rows_and_their_own_fold(spark):
+    from cyclelife.operators import tuning as tun
+
+    rng = np.random.default_rng(11)
+    rows = [("U", i, float(rng.normal()), float(rng.normal())) for i in range(60)]
+    df = spark.createDataFrame(rows, "Battery_ID string, Cycle_Number long, a double, b double")
+    split = split_and_fold(df, ["Battery_ID", "Cycle_Number"]).cache()
+    train = split.where("NOT Is_Test")
+    base = {(r["Fold"], r["Feature"]): tuple(r)[2:] for r in tun.fold_preprocessing_stats(train, ["a", "b"]).collect()}
+    # Changing the values of fold 1 must leave fold 1's statistics unchanged.
+    shifted = train.withColumn("a", F.when(F.col("Fold") == 1, F.col("a") + 100.0).otherwise(F.col("a")))
+    moved = {(r["Fold"], r["Feature"]): tuple(r)[2:] for r in tun.fold_preprocessing_stats(shifted, ["a", "b"]).collect()}
+    assert moved[(1, "a")] == base[(1, "a")] and moved[(1, "b")] == base[(1, "b")]
+    assert moved[(2, "a")] != base[(2, "a")]
+    assert len(base) == 10
