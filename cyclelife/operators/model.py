@@ -22,7 +22,7 @@ RAW_CYCLE = "Raw_Cycle_Number"
 
 @dataclass
 class KnnModel:
-    """A fitted pipeline: per-feature statistics, scaled training rows and kNN settings."""
+    """A fitted model: per-feature statistics, scaled training rows and kNN settings."""
 
     stats: DataFrame
     train: DataFrame

@@ -150,7 +150,7 @@ def leaderboard(results: DataFrame, rows: int = LEADERBOARD_ROWS) -> DataFrame:
 
 def best_candidate(results: DataFrame) -> DataFrame:
     """The candidate with the smallest non-NULL CV_RMSE, ties to the smallest grid_index,
-    with ``Best_Params`` rendering it in the pipeline's parameter notation."""
+    with ``Best_Params`` rendering it in the model's parameter notation."""
     best = results.where(F.col("CV_RMSE").isNotNull()).orderBy("CV_RMSE", "grid_index").limit(1)
     rendered = F.format_string(
         "{'knn__metric': '%s', 'knn__n_neighbors': %d, 'knn__weights': '%s'}",

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the modelling jobs, generated from the feature list.
+"""DuckDB cross-check SQL for the modelling jobs, generated from the feature list.
 
 The SQL states each result the plain way (global window ranks, full pair tables, one
 quantile per group), as a cross-check of the distributed plans in ``model.py``.

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries.
+"""DuckDB SQL fragments shared by the cross-check queries.
 
-DuckDB lets NaN poison averages and sorts it above every number, so each reference query starts
+DuckDB lets NaN poison averages and sorts it above every number, so each cross-check query starts
 from readings with NaN turned into NULL, as the Spark jobs load them. NaN is recognised as "not
 finite and not infinite": DuckDB can fold ``isnan`` to false from Parquet column statistics that
 do not record NaN.

@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference SQL on the small and the irregular table folders."""
+"""Jobs compared with their DuckDB cross-check SQL on the small and the irregular table folders."""
 
 import os
 
