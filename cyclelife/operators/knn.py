@@ -20,14 +20,20 @@ smaller training key.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The cell kernel and its helpers travel with the task, so Python workers need not be able to
+# import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 METRICS = ("euclidean", "manhattan")
 # Target cell shape: queries per block and training rows per block.
 QUERY_BLOCK_ROWS = 2048

@@ -29,14 +29,27 @@ READINGS_SCHEMA = T.StructType(
 )
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to build a stream on. Streaming state is split into
+    ``spark.sql.shuffle.partitions`` parts, fixed when a stream first starts; a child session
+    pins that number for the stream without changing the caller's session."""
+    if state_partitions is None:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return child
+
+
 def readings_stream(
     spark: SparkSession,
     landing_dir: str,
     max_files_per_trigger: int = 4,
     schema: T.StructType = READINGS_SCHEMA,
     spec: ReadingSpec = BATTERY,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Readings Parquet files landing in ``landing_dir``, oldest first, bound by name, NaN as NULL."""
+    spark = stream_session(spark, state_partitions)
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cyclelife.session import materialize
 from cyclelife.sources import snapshots as snap
 from cyclelife.sources import uploads as up
-from cyclelife.streaming.readings import run_until_caught_up
+from cyclelife.streaming.readings import run_until_caught_up, stream_session
 
 UPLOADS_SCHEMA = T.StructType(
     [
@@ -29,9 +29,14 @@ _EVENT_COLUMNS = ["kind", "upload_id", "file_name", "uploaded_at", "line_no", "l
 
 
 def upload_events(
-    spark: SparkSession, uploads_path: str, lines_path: str, max_files_per_trigger: int = 2
+    spark: SparkSession,
+    uploads_path: str,
+    lines_path: str,
+    max_files_per_trigger: int = 2,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """One stream of upload rows and line rows (``kind`` tells them apart)."""
+    spark = stream_session(spark, state_partitions)
     ups = spark.readStream.schema(UPLOADS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(uploads_path)
     lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_path)
     a = ups.select(
