@@ -363,3 +363,33 @@ def approx_knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = [BATTERY.unit, mdl.RAW_CYCLE]
     pred = approx_predict(q, model.train, FEATURES, BEST_K, BEST_WEIGHTS, key, key, RUL, BEST_METRIC)
     return pred.select(BATTERY.unit, F.col(mdl.RAW_CYCLE).alias(BATTERY.cycle), "Predicted_RUL")
+
+
+def approx_knn_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the approximate search finds the exact neighbours: per field cycle, the share
+    of its exact k nearest lab cycles (manhattan, k = 3) that the inverted-file search returns,
+    and whether both searches give the same prediction. One row per field cycle."""
+    from cyclelife.operators.approx_knn import approx_neighbours
+    from cyclelife.operators.knn import nearest_neighbours, predict_from_neighbours
+
+    model = _lab_model(spark, tables_dir)
+    q = materialize(mdl.scale_queries(model, field_table(spark, tables_dir)))
+    key = [BATTERY.unit, mdl.RAW_CYCLE]
+    nkey = [f"Neighbour_{c}" for c in key]
+    exact = nearest_neighbours(q, model.train, FEATURES, BEST_K, key, key, RUL, [BEST_METRIC])
+    approx = approx_neighbours(q, model.train, FEATURES, BEST_K, key, key, RUL, BEST_METRIC)
+    found = exact.select(*key, *nkey).join(approx.select(*key, *nkey), [*key, *nkey], "left_semi")
+    recall = found.groupBy(*key).agg((F.count(F.lit(1)) / F.lit(float(BEST_K))).alias("Recall"))
+    pe = predict_from_neighbours(exact, key, BEST_WEIGHTS).withColumnRenamed("Predicted_RUL", "Exact_RUL")
+    pa = predict_from_neighbours(approx, key, BEST_WEIGHTS).withColumnRenamed("Predicted_RUL", "Approx_RUL")
+    return (
+        pe.join(pa, key)
+        .join(recall, key, "left")
+        .select(
+            BATTERY.unit,
+            F.col(mdl.RAW_CYCLE).alias(BATTERY.cycle),
+            F.coalesce(F.col("Recall"), F.lit(0.0)).alias("Recall"),
+            "Exact_RUL",
+            "Approx_RUL",
+        )
+    )

@@ -38,3 +38,14 @@ def test_approx_medians_and_fill_counts(spark, small_tables):
         lo = np.searchsorted(vals, row["Median_Approx"], "left")
         hi = np.searchsorted(vals, row["Median_Approx"], "right") - 1
         assert lo - 0.01 * len(vals) <= (len(vals) - 1) / 2 <= hi + 0.01 * len(vals)
+
+
+def test_approx_search_recall_is_a_share_and_exact_when_complete(spark, small_tables):
+    rows = model.approx_knn_recall(spark, small_tables).collect()
+    exact = {(r[0], r[1]): r[2] for r in model.fit_predict(spark, small_tables).collect()}
+    assert len(rows) == len(exact)
+    for r in rows:
+        assert 0.0 <= r["Recall"] <= 1.0
+        assert abs(r["Exact_RUL"] - exact[(r["Battery_ID"], r["Cycle_Number"])]) <= 1e-9 * max(1.0, abs(r["Exact_RUL"]))
+        if r["Recall"] == 1.0:
+            assert abs(r["Approx_RUL"] - r["Exact_RUL"]) <= 1e-9 * max(1.0, abs(r["Exact_RUL"]))
