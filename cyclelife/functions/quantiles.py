@@ -36,6 +36,59 @@ def _interp(sorted_vals: Column, k: Column, frac: Column) -> Column:
     return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac)
 
 
+def _narrow_brackets(
+    df: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float],
+    counts: list[int],
+    lows: dict,
+    highs: dict,
+    accuracy: int,
+    max_values: int,
+) -> tuple[dict, dict]:
+    """Shrink whole-table brackets until each holds at most ``max_values`` values.
+
+    Each round counts the values below and inside every bracket (one aggregate), then sketches
+    only the values inside the brackets that are still too wide, at the wanted rank relative to
+    the bracket (a second aggregate). A bracket of one repeated value cannot shrink and needs
+    no gathering, so it stops there.
+    """
+    eps = 4.0 / accuracy
+    while True:
+        aggs = []
+        for (j, i), lo in lows.items():
+            if lo is None:
+                continue
+            v = F.col(cols[j]).cast("double")
+            hi = highs[(j, i)]
+            aggs += [
+                F.count_if(v < F.lit(lo)).alias(f"b{j}_{i}"),
+                F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"m{j}_{i}"),
+            ]
+        if not aggs:
+            return lows, highs
+        c = df.agg(*aggs).first()
+        wide = {
+            key: (c[f"b{key[0]}_{key[1]}"], c[f"m{key[0]}_{key[1]}"])
+            for key, lo in lows.items()
+            if lo is not None and lo != highs[key] and c[f"m{key[0]}_{key[1]}"] > max_values
+        }
+        if not wide:
+            return lows, highs
+        sketches = []
+        for (j, i), (below, inside) in wide.items():
+            v = F.col(cols[j]).cast("double")
+            local = math.floor(probs[i] * (counts[j] - 1)) - below
+            lo_p = max(0.0, local / (inside - 1) - eps)
+            hi_p = min(1.0, (local + 1) / (inside - 1) + eps)
+            in_br = (v >= F.lit(lows[(j, i)])) & (v <= F.lit(highs[(j, i)]))
+            sketches.append(F.percentile_approx(F.when(in_br, v), [lo_p, hi_p], accuracy).alias(f"s{j}_{i}"))
+        r = df.agg(*sketches).first()
+        for (j, i) in wide:
+            new_lo, new_hi = r[f"s{j}_{i}"]
+            lows[(j, i)], highs[(j, i)] = new_lo, new_hi
+
+
 def column_quantiles(
     df: DataFrame,
     cols: Sequence[str],
@@ -43,6 +96,7 @@ def column_quantiles(
     group_cols: Sequence[str] = (),
     accuracy: int | None = None,
     extra_aggs: Sequence[Column] = (),
+    max_bracket_values: int = MAX_BRACKET_VALUES,
 ) -> DataFrame:
     """Exact quantiles of several columns at once, in wide form.
 
@@ -55,12 +109,18 @@ def column_quantiles(
     bracket and gathers the few inside it. Without groups the brackets are literals; with
     groups (few by construction, such as folds) the one-row-per-group bracket table is
     broadcast. By default the sketch accuracy follows the row count (``bracket_accuracy``).
+    For a whole table so large that even the finest sketch leaves more than
+    ``max_bracket_values`` values in a bracket, the brackets are first narrowed
+    (``_narrow_brackets``); a bracket that covers one repeated value is answered without
+    gathering its values.
     """
     g = list(group_cols)
     cols = list(cols)
     np_ = len(probs)
+    rows = None
     if accuracy is None:
-        accuracy = bracket_accuracy(df.count())
+        rows = df.count()
+        accuracy = bracket_accuracy(rows)
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
@@ -80,13 +140,19 @@ def column_quantiles(
     else:
         row = first.first()
         source = df
+        lows = {(j, i): (row[f"_br{j}"][i] if row[f"_br{j}"] is not None else None) for j in range(len(cols)) for i in range(np_)}
+        highs = {(j, i): (row[f"_br{j}"][np_ + i] if row[f"_br{j}"] is not None else None) for j in range(len(cols)) for i in range(np_)}
+        counts_v = [int(row[f"_n{j}"]) for j in range(len(cols))]
+        if 8 * max(counts_v, default=0) / accuracy > max_bracket_values:
+            lows, highs = _narrow_brackets(df, cols, probs, counts_v, lows, highs, accuracy, max_bracket_values)
 
         def bound(j, k):
-            br = row[f"_br{j}"]
-            return F.lit(None).cast("double") if br is None else F.lit(float(br[k]))
+            key = (j, k) if k < np_ else (j, k - np_)
+            val = lows[key] if k < np_ else highs[key]
+            return F.lit(None).cast("double") if val is None else F.lit(float(val))
 
         def count_of(j):
-            return F.lit(int(row[f"_n{j}"])).cast("bigint")
+            return F.lit(counts_v[j]).cast("bigint")
 
     aggs = []
     for j, c in enumerate(cols):
@@ -94,10 +160,16 @@ def column_quantiles(
         for i in range(np_):
             lo, hi = bound(j, i), bound(j, np_ + i)
             inside = (v >= lo) & (v <= hi)
+            if g:
+                gathered = F.collect_list(F.when(inside, v))
+            else:
+                # A whole-table bracket of one repeated value is answered by that value, so
+                # nothing is gathered for it.
+                gathered = F.collect_list(F.when(inside & (lo < hi), v))
             aggs += [
                 F.count_if(v < lo).alias(f"_below{j}_{i}"),
                 F.count_if(inside).alias(f"_inside{j}_{i}"),
-                F.collect_list(F.when(inside, v)).alias(f"_vals{j}_{i}"),
+                gathered.alias(f"_vals{j}_{i}"),
             ]
     if g:
         second = source.groupBy(*g, *counts).agg(*extra_aggs, *aggs)
@@ -116,7 +188,11 @@ def column_quantiles(
             local = k - F.col(f"_below{j}_{i}")
             ok = (local >= 0) & (local + F.when(frac > 0, 1).otherwise(0) < F.col(f"_inside{j}_{i}"))
             misses.append((n > 0) & ~ok)
-            outs.append(F.when(ok, _interp(F.array_sort(F.col(f"_vals{j}_{i}")), local, frac)).alias(f"_q{j}_{i}"))
+            picked = _interp(F.array_sort(F.col(f"_vals{j}_{i}")), local, frac)
+            if not g:
+                lo, hi = bound(j, i), bound(j, np_ + i)
+                picked = F.when(lo == hi, lo).otherwise(picked)
+            outs.append(F.when(ok, picked).alias(f"_q{j}_{i}"))
     miss = misses[0]
     for m in misses[1:]:
         miss = miss | m

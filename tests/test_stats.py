@@ -106,3 +106,14 @@ def test_fold_statistics_ignore_test_rows_and_their_own_fold(spark):
     assert moved[(1, "a")] == base[(1, "a")] and moved[(1, "b")] == base[(1, "b")]
     assert moved[(2, "a")] != base[(2, "a")]
     assert len(base) == 10
+
+
+def test_narrowed_brackets_stay_exact(spark):
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([np.round(rng.normal(size=3000), 3), np.full(1500, 0.25)])  # a heavy repeat
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    # A coarse sketch and a tiny bracket limit force several narrowing rounds.
+    out = column_quantiles(df, ["v"], probs, accuracy=200, max_bracket_values=16).first()
+    for i, p in enumerate(probs):
+        assert out[f"_q0_{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
