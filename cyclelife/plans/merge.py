@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelife.operators import cycles as cyc
-from cyclelife.sources import snapshots as snap
+from cyclelife.sources import bucketed as bk
 from cyclelife.spec import BATTERY, DEFAULT_EOL_RATIO, ReadingSpec
 
 
 def build_cycle_store(
     readings: DataFrame, store_root: str, eol_ratio: float = DEFAULT_EOL_RATIO, spec: ReadingSpec = BATTERY
 ) -> None:
-    """Write the labelled cycle table of ``readings`` as the store's first version."""
-    snap.write_version(cyc.labelled_cycles(readings, eol_ratio, spec), store_root, 0)
+    """Write the labelled cycle table of ``readings`` as a store bucketed by unit."""
+    spark = readings.sparkSession
+    table = cyc.labelled_cycles(readings, eol_ratio, spec)
+    bk.replace_groups(spark, store_root, table, [spec.unit], [spec.unit])
 
 
 def merge_new_readings(
@@ -25,22 +27,21 @@ def merge_new_readings(
     eol_ratio: float = DEFAULT_EOL_RATIO,
     spec: ReadingSpec = BATTERY,
 ) -> DataFrame:
-    """Merge a batch of newly arrived readings into the store and return the new version.
+    """Merge a batch of newly arrived readings into the store and return the store.
 
     Cycles touched by the batch are recomputed from every reading of those cycles in
     ``all_readings`` (the raw table including the batch), new cycles are added, and every
-    battery with a touched cycle is relabelled. Merging the same batch again yields the same
-    table.
+    battery with a touched cycle is relabelled; only the buckets of those batteries are
+    rewritten. Merging the same batch again leaves the same table. The returned DataFrame reads
+    the store as it is now; collect it before the next in-place update.
     """
+    from cyclelife.streaming.readings import relabel_touched
+
     keys = [spec.unit, spec.cycle]
     touched = cyc.keyed_readings(new_readings, spec).select(*keys).distinct()
     recomputed = cyc.cycle_features(all_readings.join(touched, keys, "left_semi"), spec)
-    vs = snap.versions(spark, store_root)
-    prev = snap.read_version(spark, store_root, vs[-1]) if vs else None
-    merged = cyc.upsert_cycles(prev, recomputed, eol_ratio, spec)
-    version = (vs[-1] + 1) if vs else 0
-    snap.write_version(merged, store_root, version)
-    return snap.read_version(spark, store_root, version)
+    relabel_touched(spark, store_root, recomputed, eol_ratio, spec)
+    return bk.read_table(spark, store_root)
 
 
 def split_by_arrival(readings: DataFrame, cutoff: str, column: str = "Received_At") -> tuple[DataFrame, DataFrame]:

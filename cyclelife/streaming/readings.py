@@ -11,6 +11,7 @@ from cyclelife.operators import cycles as cyc
 from cyclelife.operators import model as mdl
 from cyclelife.operators import prepare as prep
 from cyclelife.session import materialize
+from cyclelife.sources import bucketed as bk
 from cyclelife.sources import snapshots as snap
 from cyclelife.sources.readings import conform_readings
 from cyclelife.spec import BATTERY, DEFAULT_EOL_RATIO, ReadingSpec
@@ -85,22 +86,32 @@ def stream_cycle_features(
 
     Spark's state store keeps each cycle's aggregate buffers (counts, means, second moments,
     minima and maxima), so a late sample updates its own cycle exactly; every changed cycle row
-    replaces its previous version in the table. No watermark is set because no row may be
-    dropped for being late.
+    replaces its previous version in the bucketed table, rewriting only the buckets of the
+    batteries concerned. No watermark is set because no row may be dropped for being late.
     """
     features = cyc.cycle_features(stream, spec)
     keys = [spec.unit, spec.cycle]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updated = materialize(batch)
-        prev = _previous(spark, table_dir, batch_id)
-        merged = updated if prev is None else prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        snap.write_version(merged, table_dir, batch_id)
+        bk.replace_groups(batch.sparkSession, table_dir, updated, keys, [spec.unit])
 
     run_until_caught_up(features, handle, checkpoint_dir)
 
 
+def relabel_touched(
+    spark: SparkSession, table_dir: str, updated: DataFrame, eol_ratio: float, spec: ReadingSpec
+) -> DataFrame:
+    """Merge changed cycle rows into a bucketed labelled table, relabelling every battery with a
+    changed cycle on all its rows; returns those batteries' new rows."""
+    updated = materialize(updated)
+    affected = updated.select(spec.unit).distinct()
+    old = bk.read_groups(spark, table_dir, affected, [spec.unit])
+    fresh = materialize(cyc.upsert_cycles(old, updated, eol_ratio, spec))
+    bk.replace_groups(spark, table_dir, fresh, [spec.unit], [spec.unit])
+    return fresh
+
+
 def stream_labelled_cycles(
     stream: DataFrame,
     table_dir: str,
@@ -109,13 +120,12 @@ def stream_labelled_cycles(
     spec: ReadingSpec = BATTERY,
 ) -> None:
     """Keep the labelled cycle table current: after each micro-batch, changed cycles are
-    replaced and every battery with a changed cycle is relabelled on all its rows."""
+    replaced and every battery with a changed cycle is relabelled on all its rows. Only the
+    buckets of those batteries are read and rewritten."""
     features = cyc.cycle_features(stream, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _previous(spark, table_dir, batch_id)
-        snap.write_version(cyc.upsert_cycles(prev, batch, eol_ratio, spec), table_dir, batch_id)
+        relabel_touched(batch.sparkSession, table_dir, batch, eol_ratio, spec)
 
     run_until_caught_up(features, handle, checkpoint_dir)
 
@@ -130,7 +140,7 @@ def stream_field_scoring(
 ) -> None:
     """Score in-service cells continuously with a model fitted once.
 
-    ``table_dir`` gets two snapshot tables: ``cycles`` (the field cells' labelled cycles) and
+    ``table_dir`` gets two bucketed tables: ``cycles`` (the field cells' labelled cycles) and
     ``predictions``. A battery whose cycles change has its features and predictions revised on
     all its rows, since initial capacity and normalized cycle depend on its whole history.
     """
@@ -139,16 +149,9 @@ def stream_field_scoring(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _previous(spark, cycles_root, batch_id)
-        labelled = cyc.upsert_cycles(prev, batch, eol_ratio, spec)
-        snap.write_version(labelled, cycles_root, batch_id)
-        labelled = snap.read_version(spark, cycles_root, batch_id)
-        affected = batch.select(spec.unit).distinct()
-        rows = labelled.join(affected, spec.unit, "left_semi")
+        rows = relabel_touched(spark, cycles_root, batch, eol_ratio, spec)
         fresh = mdl.transform(model, prep.feature_table(rows, spec), spec.cycle)
-        old = _previous(spark, preds_root, batch_id)
-        merged = fresh if old is None else old.join(affected, spec.unit, "left_anti").unionByName(fresh)
-        snap.write_version(merged, preds_root, batch_id)
+        bk.replace_groups(spark, preds_root, materialize(fresh), [spec.unit], [spec.unit])
 
     run_until_caught_up(features, handle, checkpoint_dir)
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from cyclelife.operators import cycles as cyc
 from cyclelife.plans import merge
+from cyclelife.sources import bucketed as bk
 from cyclelife.sources import snapshots as snap
 from cyclelife.sources.readings import conform_readings
 from cyclelife.streaming import readings as rs
@@ -46,7 +47,7 @@ def test_labelled_stream_restarts_and_matches_batch(spark, scratch_dir):
     rs.stream_labelled_cycles(rs.readings_stream(spark, f"{landing}/batch-*"), out, ckpt)
     every = conform_readings(spark.createDataFrame(first + second, READINGS_SCHEMA))
     cols = ["Battery_ID", "Cycle_Number", "Voltage_V_mean", "Voltage_V_std", "EOL_Cycle", "RUL_Cycles"]
-    assert _same(_sorted(snap.read_latest(spark, out), cols), _sorted(cyc.labelled_cycles(every), cols))
+    assert _same(_sorted(bk.read_table(spark, out), cols), _sorted(cyc.labelled_cycles(every), cols))
 
 
 def test_replayed_batch_rewrites_its_version(spark, scratch_dir):
@@ -68,8 +69,9 @@ def test_merge_of_late_readings_equals_full_build(spark, scratch_dir):
     new = conform_readings(spark.createDataFrame(late, READINGS_SCHEMA))
     root = f"{scratch_dir}/store"
     merge.build_cycle_store(first, root)
-    merged = merge.merge_new_readings(spark, root, every, new)
-    again = merge.merge_new_readings(spark, root, every, new)
     cols = cyc.BATTERY.labelled_columns()
+    merged = _sorted(merge.merge_new_readings(spark, root, every, new), cols)
+    # The store is updated in place, so each read is collected before the next merge.
+    again = _sorted(merge.merge_new_readings(spark, root, every, new), cols)
     want = _sorted(cyc.labelled_cycles(every), cols)
-    assert _same(_sorted(merged, cols), want) and _same(_sorted(again, cols), want)
+    assert _same(merged, want) and _same(again, want)
