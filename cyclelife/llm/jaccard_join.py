@@ -27,8 +27,6 @@ from cyclelife.llm.tables import text_or_empty, without, written
 
 #: Shingle frequencies are kept for this many hash buckets, whatever the size of the corpus.
 BUCKET_BITS = 20
-#: Dimensions of a document's count vector.
-GROUPS = 64
 #: All members of a candidate group up to this size are compared with each other at once.
 SMALL_GROUP = 32
 
@@ -39,6 +37,22 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
 
 
+def count_vector(found: np.ndarray) -> np.ndarray:
+    """Counts of a document's shingles in hash groups, at most four to a group on average.
+
+    The number of groups is a power of two, so a longer vector can be folded to a shorter one's groups.
+    """
+    groups = 1 << max(4, (len(found) // 4).bit_length())
+    return np.bincount((found & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8)
+
+
+def most_shared(x: np.ndarray, y: np.ndarray) -> int:
+    """The sum of coordinate minima of two count vectors: no two such documents share more."""
+    x, y = x.astype(np.int64), y.astype(np.int64)
+    groups = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, groups).sum(axis=0), y.reshape(-1, groups).sum(axis=0)).sum())
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
 
@@ -84,10 +98,9 @@ def scanned(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys = np.sort((place << np.uint64(58)) | (found >> np.uint64(6)))
                 # A linked document has at least this many of the shingles, so it has one of the rest.
                 needed = -(-percent * len(found) // 100)
-                counts = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                 rows.append((
                     doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                    counts.astype(np.int32).tobytes(), keys[: len(found) - needed + 1].view(np.int64),
+                    count_vector(found).tobytes(), keys[: len(found) - needed + 1].view(np.int64),
                 ))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set", "counts", "rarest"])
 
@@ -104,11 +117,12 @@ def linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, size: int, perc
 
     @F.pandas_udf("boolean")
     def may_link(x: pd.Series, y: pd.Series) -> pd.Series:
-        if not len(x):
-            return pd.Series([], dtype=bool)
-        left, right = (np.frombuffer(b"".join(s), np.int32).reshape(-1, GROUPS).astype(np.int64) for s in (x, y))
-        shared = np.minimum(left, right).sum(axis=1)
-        return pd.Series(shared * 100 >= percent * (left.sum(axis=1) + right.sum(axis=1) - shared))
+        found = []
+        for a, b in zip(x, y, strict=True):
+            a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+            shared = most_shared(a, b)
+            found.append(shared * 100 >= percent * (int(a.sum(dtype=np.int64)) + int(b.sum(dtype=np.int64)) - shared))
+        return pd.Series(found, dtype=bool)
 
     @F.pandas_udf("boolean")
     def link(x: pd.Series, y: pd.Series) -> pd.Series:
