@@ -108,10 +108,22 @@ def scanned(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return written(_texts(docs).mapInPandas(scan, schema), "shingle-scan")
 
 
-def _similar_sizes(x: str, y: str, percent: int) -> Column:
+def _similar_sizes(percent: int) -> Column:
+    x, y = "x.n_shingles", "y.n_shingles"
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
 
+def _enough_left(percent: int) -> Column:
+    """Whether x and y can link if the key is the first in order that they share.
+
+    All other shared shingles then come after it, in both. Linked documents pass at their first shared
+    key, so a pair that fails at one key is found at another or doesn't link.
+    """
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    left = F.least(x - F.col("x.place"), y - F.col("y.place"))
+    return left * (100 + percent) >= (x + y) * percent
+
+
 def linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that link: first by their count vectors, then by their shingles."""
 
@@ -167,30 +179,32 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
         "equal-sets",
     )
     points = without(filled, copies)
-    rare = points.select(F.explode("rarest").alias("key"), "doc_id", "n_shingles")
+    rare = points.select(F.posexplode("rarest").alias("place", "key"), "doc_id", "n_shingles")
     groups = written(rare.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared-shingles")
-    members = written(rare.join(groups, "key"), "candidates")
+    member = F.struct("doc_id", "n_shingles", "place")
+    members = written(rare.join(groups, "key").select("key", "members", member.alias("y")), "candidates")
 
     small = members.where(F.col("members") <= SMALL_GROUP).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("m")
+        F.array_sort(F.collect_list("y")).alias("m")
     )
     small = small.select("m", F.posexplode("m").alias("i", "x")).select(
         "x", F.explode(F.expr("slice(m, i + 2, size(m))")).alias("y")
-    )
+    ).where(_enough_left(percent))
     large = members.where(F.col("members") > SMALL_GROUP)
-    # A group's leader is random, so that a document meets another one in each of its groups.
+    # A group's leaders are its first member, often the original of all others, and a random one, so
+    # that a document meets other ones in each of its groups.
     leaders = large.groupBy("key").agg(
-        F.min_by(F.struct("doc_id", "n_shingles"), F.xxhash64("key", "doc_id")).alias("x")
+        F.array(F.min("y"), F.min_by("y", F.xxhash64("key", "y.doc_id"))).alias("leaders")
     )
-    met = large.join(leaders, "key").select("x", F.struct("doc_id", "n_shingles").alias("y"))
+    met = large.join(leaders, "key").select(F.explode("leaders").alias("x"), "y")
     pairs = _pairs(small.unionByName(met), percent)
     links = linked(pairs, points, docs, size, percent)
 
     if not large.isEmpty():
         label = components(links)
         labelled = written(
-            large.join(label, F.col("doc_id") == F.col("node"), "left").select(
-                "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+            large.join(label, F.col("y.doc_id") == F.col("node"), "left").select(
+                "key", "y", F.coalesce("component", "y.doc_id").alias("component")
             ),
             "large-groups",
         )
@@ -198,8 +212,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             F.min("component").alias("low"), F.max("component").alias("high")
         ).where("low < high").select("key")
         apart = labelled.join(open_groups, "key")
-        x, y = (apart.select("key", F.struct("doc_id", "n_shingles").alias(s), F.col("component").alias(f"of_{s}")) for s in "xy")
-        rest = x.join(y, "key").where("of_x < of_y").select("x", "y")
+        x, y = (apart.select("key", F.col("y").alias(s), F.col("component").alias(f"of_{s}")) for s in "xy")
+        rest = x.join(y, "key").where((F.col("of_x") < F.col("of_y")) & _enough_left(percent)).select("x", "y")
         links = links.union(linked(_pairs(rest, percent), points, docs, size, percent))
 
     every = links.union(copies.select("first_id", "doc_id"))
@@ -211,7 +225,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
     """Distinct (a, b), a below b, of the structs x and y whose sizes allow a link."""
-    pairs = met.where(_similar_sizes("x.n_shingles", "y.n_shingles", percent) & (F.col("x.doc_id") != F.col("y.doc_id")))
+    pairs = met.where(_similar_sizes(percent) & (F.col("x.doc_id") != F.col("y.doc_id")))
     return written(
         pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct(),
         "candidate-pairs",
