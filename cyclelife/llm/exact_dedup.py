@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from cyclelife.llm.tables import SPACE_RUN, text_or_empty, written
 from cyclelife.session import new_work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, with a bound on the memory that all state partitions of an executor share.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
+}
 
 
 def normalised(column: str = "text") -> Column:
@@ -57,7 +63,8 @@ def digest_groups(spark: SparkSession, keys: str, files_per_batch: int = 1000) -
     a digest is the minimum and the maximum over the written entries.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     # A stream keeps the number of state partitions it starts with, so they are set on purpose.
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(keys).schema

@@ -23,7 +23,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers a few megabytes of texts at a time, unless the session has its own limits."""
+    for key, default, limit in (
+        ("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"),
+        ("spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "4194304b"),
+    ):
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, limit)
+
+
 def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the folder ``sf_dir``, to be read in batches of limited size."""
+    limit_batches(spark)
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
