@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import SPACE_RUN, text_or_empty, written
-from cyclelife.session import new_work_dir
+from cyclelife.llm.tables import SPACE_RUN, new_folder, text_or_empty, tidy, written
 
 #: State on disk, with a bound on the memory that all state partitions of an executor share.
 STATE_STORE = {
@@ -69,7 +68,7 @@ def digest_groups(spark: SparkSession, keys: str, files_per_batch: int = 1000) -
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(keys).schema
     arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(keys)
-    out = new_work_dir(spark, "digest-state")
+    out = new_folder(spark, "digest-state")
     remember_digests(arriving, f"{out}/entries", f"{out}/checkpoint")
     kind = schema["doc_id"].dataType.simpleString()
     entries = spark.read.schema(f"digest binary, keep_id {kind}, group_size long").parquet(f"{out}/entries/batch=*")
@@ -78,6 +77,7 @@ def digest_groups(spark: SparkSession, keys: str, files_per_batch: int = 1000) -
     )
 
 
+@tidy
 def copies(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: the id that stays, the group's size and the text's digest.
 
@@ -88,7 +88,7 @@ def copies(docs: DataFrame) -> DataFrame:
     one of them.
     """
     spark = docs.sparkSession
-    path = new_work_dir(spark, "digests")
+    path = new_folder(spark, "digests")
     digests(docs).write.parquet(path)
     keys = spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary").parquet(path)
     if keys.isEmpty():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cyclelife.llm.components import components
 from cyclelife.llm.hashing import run_hashes, word_hashes
-from cyclelife.llm.tables import text_or_empty, without, written
+from cyclelife.llm.tables import text_or_empty, tidy, without, written
 
 #: Shingle frequencies are kept for this many hash buckets, whatever the size of the corpus.
 BUCKET_BITS = 20
@@ -164,6 +164,7 @@ def linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, size: int, perc
     return written(joined(near, own, "set").where(link("a_set", "b_set")).select("a", "b"), "similar-pairs")
 
 
+@tidy
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id reachable by links, for each row.
 

@@ -12,12 +12,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import text_or_empty, written
+from cyclelife.llm.tables import text_or_empty, tidy, written
 
 #: Licence names and the sentences that grant them, in the form that files usually carry.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person",
+    "MIT": "Released under the MIT License",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
@@ -73,6 +73,7 @@ def own_licences(files: DataFrame, templates: dict[str, str], least: float) -> D
     ).select("path", "best.licence", "best.score")
 
 
+@tidy
 def scan(
     files: DataFrame, templates: dict[str, str] | None = None, least: float = 0.6,
     licence_file: str = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$",

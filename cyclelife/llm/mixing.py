@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import WORD, text_or_empty, written
+from cyclelife.llm.tables import WORD, text_or_empty, tidy, written
 
 #: Documents of a source fall into this many hash buckets; a bucket is drawn as a whole.
 BUCKETS = 1 << 16
@@ -60,6 +60,7 @@ def source_targets(
     )
 
 
+@tidy
 def source_rates(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),

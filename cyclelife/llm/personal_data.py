@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import text_or_empty, written
+from cyclelife.llm.tables import text_or_empty, tidy, written
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 #: A match starts where a run of its first characters starts, or where the last match ended. Possessive
@@ -132,6 +132,7 @@ def disclosing_terms(
     )
 
 
+@tidy
 def find(
     docs: DataFrame, reach: int = 40, least_documents: int = 5, generalise: float = 0.7, remove: float = 0.9
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclelife.llm.hashing import chunks, run_hashes, word_hashes
-from cyclelife.llm.tables import text_or_empty, without, written
+from cyclelife.llm.tables import text_or_empty, tidy, without, written
 
 #: Words in the short runs that anchor a window.
 ANCHOR = 8
@@ -136,6 +136,7 @@ def _without_repeats(text: bytes, starts: np.ndarray, window: int) -> tuple[int,
     return int(gone.sum()), kept()
 
 
+@tidy
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """doc_id, n_words, n_removed and kept_sha256 for each document.
 

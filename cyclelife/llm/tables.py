@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,52 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Folders that the running ``tidy`` functions have made so far, innermost last.
+_made: list[list[str]] = []
+
+
+def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write what ``build`` returns, then remove the tables that it wrote on the way.
+
+    Only folders made in this very call are removed. So a chain of jobs keeps one small table of each
+    instead of all steps.
+    """
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        _made.append([])
+        made = _made[-1]
+        try:
+            result = build(*args, **kwargs)
+            _made.pop()
+            result = written(result, build.__name__)
+        finally:
+            if _made and _made[-1] is made:
+                _made.pop()
+        spark = result.sparkSession
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared work folder; the running ``tidy`` function removes it."""
+    path = new_work_dir(spark, name)
+    if _made:
+        _made[-1].append(path)
+    return path
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return a fresh read of it.
 
     This cuts the lineage in storage that outlives executors. Spark also learns the real size
     of the table, so that it broadcasts it in later joins only below the session's limit.
     """
-    path = new_work_dir(df.sparkSession, name)
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

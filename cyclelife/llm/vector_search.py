@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import written
+from cyclelife.llm.tables import tidy, written
 
 #: Vectors in the first look, queries and candidates that one task compares at a time.
 PROBES, QUERY_BLOCK, BLOCK = 2048, 1024, 8192
@@ -87,6 +87,7 @@ def best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
+@tidy
 def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """query_id, rank, vec_id and score: for each query the k best other vectors.
 
