@@ -30,10 +30,15 @@ def bracket_accuracy(rows: int) -> int:
     return int(min(1_000_000, max(1_000, math.ceil(8 * rows / MAX_BRACKET_VALUES))))
 
 
-def _interp(sorted_vals: Column, k: Column, frac: Column) -> Column:
-    lo = F.element_at(sorted_vals, (k + 1).cast("int"))
-    hi = F.element_at(sorted_vals, F.least(k + 2, F.size(sorted_vals)).cast("int"))
-    return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac)
+def _interp(low: Column, at_low: Column, between: Column, high: Column, k: Column, frac: Column) -> Column:
+    """Interpolate at rank ``k`` of a bracket: ``low`` repeated ``at_low`` times, then the sorted
+    values ``between``, then ``high``."""
+
+    def value(rank: Column) -> Column:
+        inner = F.try_element_at(between, (rank - at_low + 1).cast("int"))
+        return F.when(rank < at_low, low).when(rank - at_low < F.size(between), inner).otherwise(high)
+
+    return F.when(frac == 0, value(k)).otherwise(value(k) + (value(k + 1) - value(k)) * frac)
 
 
 def _narrow_brackets(
@@ -46,12 +51,12 @@ def _narrow_brackets(
     accuracy: int,
     max_values: int,
 ) -> tuple[dict, dict]:
-    """Shrink whole-table brackets until each holds at most ``max_values`` values.
+    """Shrink whole-table brackets until each has at most ``max_values`` values between its ends.
 
     Each round counts the values below and inside every bracket (one aggregate), then sketches
     only the values inside the brackets that are still too wide, at the wanted rank relative to
-    the bracket (a second aggregate). A bracket of one repeated value cannot shrink and needs
-    no gathering, so it stops there.
+    the bracket (a second aggregate). Repeats of the two ends are only counted, so a bracket
+    between two heavily repeated values is narrow enough. Brackets that no longer move end it.
     """
     eps = 4.0 / accuracy
     while True:
@@ -64,6 +69,7 @@ def _narrow_brackets(
             aggs += [
                 F.count_if(v < F.lit(lo)).alias(f"b{j}_{i}"),
                 F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"m{j}_{i}"),
+                F.count_if((v > F.lit(lo)) & (v < F.lit(hi))).alias(f"w{j}_{i}"),
             ]
         if not aggs:
             return lows, highs
@@ -71,7 +77,7 @@ def _narrow_brackets(
         wide = {
             key: (c[f"b{key[0]}_{key[1]}"], c[f"m{key[0]}_{key[1]}"])
             for key, lo in lows.items()
-            if lo is not None and lo != highs[key] and c[f"m{key[0]}_{key[1]}"] > max_values
+            if lo is not None and lo != highs[key] and c[f"w{key[0]}_{key[1]}"] > max_values
         }
         if not wide:
             return lows, highs
@@ -84,9 +90,13 @@ def _narrow_brackets(
             in_br = (v >= F.lit(lows[(j, i)])) & (v <= F.lit(highs[(j, i)]))
             sketches.append(F.percentile_approx(F.when(in_br, v), [lo_p, hi_p], accuracy).alias(f"s{j}_{i}"))
         r = df.agg(*sketches).first()
-        for (j, i) in wide:
-            new_lo, new_hi = r[f"s{j}_{i}"]
-            lows[(j, i)], highs[(j, i)] = new_lo, new_hi
+        moved = False
+        for key in wide:
+            new_lo, new_hi = r[f"s{key[0]}_{key[1]}"]
+            moved = moved or (new_lo, new_hi) != (lows[key], highs[key])
+            lows[key], highs[key] = new_lo, new_hi
+        if not moved:
+            return lows, highs
 
 
 def column_quantiles(
@@ -111,8 +121,8 @@ def column_quantiles(
     broadcast. By default the sketch accuracy follows the row count (``bracket_accuracy``).
     For a whole table so large that even the finest sketch leaves more than
     ``max_bracket_values`` values in a bracket, the brackets are first narrowed
-    (``_narrow_brackets``); a bracket that covers one repeated value is answered without
-    gathering its values.
+    (``_narrow_brackets``); repeats of a bracket's ends are
+    counted, not gathered.
     """
     g = list(group_cols)
     cols = list(cols)
@@ -160,15 +170,14 @@ def column_quantiles(
         for i in range(np_):
             lo, hi = bound(j, i), bound(j, np_ + i)
             inside = (v >= lo) & (v <= hi)
-            if g:
-                gathered = F.collect_list(F.when(inside, v))
-            else:
-                # A whole-table bracket of one repeated value is answered by that value, so
-                # nothing is gathered for it.
-                gathered = F.collect_list(F.when(inside & (lo < hi), v))
+            # Repeats of the ends are counted, so a heavily repeated value is never gathered.
+            gathered = F.collect_list(F.when((v > lo) & (v < hi), v))
             aggs += [
                 F.count_if(v < lo).alias(f"_below{j}_{i}"),
                 F.count_if(inside).alias(f"_inside{j}_{i}"),
+                F.count_if(v == lo).alias(f"_atlow{j}_{i}"),
+                F.min(lo).alias(f"_low{j}_{i}"),
+                F.min(hi).alias(f"_high{j}_{i}"),
                 gathered.alias(f"_vals{j}_{i}"),
             ]
     if g:
@@ -177,7 +186,7 @@ def column_quantiles(
         second = source.agg(*extra_aggs, *aggs).select(
             *[count_of(j).alias(f"_n{j}") for j in range(len(cols))], "*"
         )
-    extra_names = [c for c in second.columns if c not in set(g) | set(counts) and not c.startswith(("_below", "_inside", "_vals"))]
+    extra_names = [c for c in second.columns if c not in set(g) | set(counts) and not c.startswith(("_below", "_inside", "_atlow", "_low", "_high", "_vals"))]
     outs, misses = [], []
     for j in range(len(cols)):
         n = F.col(f"_n{j}")
@@ -188,10 +197,8 @@ def column_quantiles(
             local = k - F.col(f"_below{j}_{i}")
             ok = (local >= 0) & (local + F.when(frac > 0, 1).otherwise(0) < F.col(f"_inside{j}_{i}"))
             misses.append((n > 0) & ~ok)
-            picked = _interp(F.array_sort(F.col(f"_vals{j}_{i}")), local, frac)
-            if not g:
-                lo, hi = bound(j, i), bound(j, np_ + i)
-                picked = F.when(lo == hi, lo).otherwise(picked)
+            low, high, at_low = (F.col(f"{c}{j}_{i}") for c in ("_low", "_high", "_atlow"))
+            picked = _interp(low, at_low, F.array_sort(F.col(f"_vals{j}_{i}")), high, local, frac)
             outs.append(F.when(ok, picked).alias(f"_q{j}_{i}"))
     miss = misses[0]
     for m in misses[1:]:

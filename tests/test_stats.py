@@ -117,3 +117,17 @@ def test_narrowed_brackets_stay_exact(spark):
     out = column_quantiles(df, ["v"], probs, accuracy=200, max_bracket_values=16).first()
     for i, p in enumerate(probs):
         assert out[f"_q0_{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+
+
+def test_quantiles_of_heavily_repeated_values(spark):
+    from cyclelife.functions.quantiles import column_quantiles
+
+    rows = [(i % 2, float(i % 4 > 1), 5.0, float(i)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "g int, half double, same double, own double")
+    for groups in ((), ("g",)):
+        found = column_quantiles(table, ["half", "same", "own"], [0.25, 0.5, 0.75], groups, max_bracket_values=10).collect()
+        for row in found:
+            assert [row["_q0_0"], row["_q0_1"], row["_q0_2"]] == [0.0, 0.5, 1.0]
+            assert row["_q1_1"] == 5.0
+            own = [r[3] for r in rows if not groups or r[0] == row["g"]]
+            assert row["_q2_1"] == (own[len(own) // 2 - 1] + own[len(own) // 2]) / 2
