@@ -22,9 +22,9 @@ from cyclelife.session import materialize
 from cyclelife.sources.readings import MISSING_TOKENS
 from cyclelife.spec import BATTERY, ReadingSpec
 
-# Commas that are followed by an even number of double quotes up to the end of the line, that
-# is, commas outside quoted fields.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma or line start before it. Only a quote at the start of a field opens a
+# quoted one, which ends at a quote before a comma or the line's end; any other quote is text.
+FIELD = r'(?:^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*+)'
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 INTEGER = r"^[+-]?\d+$"
 BOM = "\ufeff"
@@ -91,7 +91,7 @@ def parse_lines(
     accepted = current.where(F.col("Accepted")).select("upload_id", "header")
     text = _strip_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (F.trim(text) != "")).select(
-        "upload_id", "line_no", F.split(text, FIELD_SEPARATOR, -1).alias("_fields")
+        "upload_id", "line_no", F.regexp_extract_all(text, F.lit(FIELD), F.lit(1)).alias("_fields")
     )
     joined = data.join(accepted, "upload_id")
     # Each stage is its own projection so every cell expression is evaluated once.
@@ -108,7 +108,9 @@ def parse_lines(
             continue
         pattern = INTEGER if c == spec.cycle else DECIMAL
         cell = F.col(f"_c{i}")
-        bad = bad | (cell.isNotNull() & ~cell.rlike(pattern))
+        # A number may have the right form and still not fit its type.
+        fits = cell.try_cast("bigint" if c == spec.cycle else "double").isNotNull()
+        bad = bad | (cell.isNotNull() & ~(cell.rlike(pattern) & fits))
     reasoned = cells.withColumn(
         "Reason",
         F.when(F.col("_count_bad"), F.lit("field_count")).when(bad, F.lit("bad_number")),
@@ -120,7 +122,7 @@ def parse_lines(
         if c == spec.unit:
             typed.append(cell.alias(c))
         else:
-            typed.append(F.when(ok, cell.cast("bigint" if c == spec.cycle else "double")).alias(c))
+            typed.append(F.when(ok, cell.try_cast("bigint" if c == spec.cycle else "double")).alias(c))
     return reasoned.select("upload_id", "line_no", *typed, "Reason")
 
 

@@ -123,3 +123,17 @@ def test_ingest_matches_python_parser(spark, data_root):
         got = {(r[0], r[1]): tuple(r[2:]) for r in up.ingest(uploads, lines).collect()}
         assert got == want_loaded
         assert {tuple(r) for r in up.rejects(uploads, lines).collect()} == want_refused
+
+
+def test_stray_quotes_load_and_huge_numbers_are_quarantined(spark):
+    # The upload is made up for the test.
+    import datetime
+
+    from cyclelife.sources.uploads import ingest, rejects
+
+    header = "Battery_ID,Cycle_Number,Time_Seconds,Voltage_V,Current_A,Temperature_C,Capacity_Ah,Note"
+    lines = [header, 'A,1,0,3.9,-1,24,1.8,5" probe', 'A,2,0,3.9,-1,24,1.8,"a, b"', "A,99999999999999999999,0,3.9,-1,24,1.8,x"]
+    uploads = spark.createDataFrame([(1, "a.csv", datetime.datetime(2026, 1, 5))], "upload_id long, file_name string, uploaded_at timestamp")
+    table = spark.createDataFrame([(1, i + 1, x) for i, x in enumerate(lines)], "upload_id long, line_no long, line string")
+    assert sorted(r["line_no"] for r in ingest(uploads, table).collect()) == [2, 3]
+    assert [(r["line_no"], r["Reason"]) for r in rejects(uploads, table).collect()] == [(4, "bad_number")]
