@@ -118,9 +118,10 @@ def disclosing_terms(
     with_value = found.select("doc_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("of_value"))
     terms = written(together.select("term").distinct(), "terms")
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), F.lit(0)))
-    with_term = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(
+    # Counted before the join, so that it sees each term once however common it is.
+    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("of_term")
-    )
+    ).join(terms, "term")
     n = F.lit(float(max(2, docs.count())))
     information = F.log(n / F.col("of_value"))
     shared = F.log(n * F.col("both") / F.col("of_value") / F.col("of_term"))
