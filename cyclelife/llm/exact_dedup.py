@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelife.llm.tables import SPACE_RUN, new_folder, text_or_empty, tidy, written
+from cyclelife.llm.tables import SPACE_RUN, maybe_among, new_folder, text_or_empty, tidy, written
 
 #: State on disk, with a bound on the memory that all state partitions of an executor share.
 STATE_STORE = {
@@ -98,7 +98,8 @@ def copies(docs: DataFrame) -> DataFrame:
     hits = written(keys.join(groups.where("group_size > 1").select("digest"), "digest"), "digest-hits")
     # One text is equal to all others of its group if it is the smallest and the largest.
     same = (
-        docs.select("doc_id", normalised().alias("content"))
+        maybe_among(docs.select("doc_id", "text"), hits)
+        .select("doc_id", normalised().alias("content"))
         .join(hits.distinct(), "doc_id")
         .groupBy("digest").agg((F.min("content") == F.max("content")).alias("same"))
     )

@@ -85,6 +85,21 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+#: How many slots ids are hashed to, which bounds the table of taken slots to a few megabytes.
+ID_SLOTS = 1 << 20
+
+
+def maybe_among(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id may be in ``ids``: all that are, and few others.
+
+    A table of hash slots is broadcast, so most texts that a join on the id would only discard are
+    neither normalised nor shuffled. With many more ids than slots it rules out fewer rows.
+    """
+    slot = F.pmod(F.xxhash64(id_column), F.lit(ID_SLOTS)).cast("int")
+    taken = ids.select(slot.alias("_slot")).distinct()
+    return docs.withColumn("_slot", slot).join(F.broadcast(taken), "_slot", "left_semi").drop("_slot")
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped``; rows without an id stay."""
     return docs.join(written(dropped.select(id_column), "dropped"), id_column, "left_anti")
