@@ -33,7 +33,7 @@ def merge_new_readings(
     ``all_readings`` (the raw table including the batch), new cycles are added, and every
     battery with a touched cycle is relabelled; only the buckets of those batteries are
     rewritten. Merging the same batch again leaves the same table. The returned DataFrame reads
-    the store as it is now; collect it before the next in-place update.
+    the store as it is now, also after later updates.
     """
     from cyclelife.streaming.readings import relabel_touched
 

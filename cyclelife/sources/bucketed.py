@@ -1,10 +1,14 @@
-"""Tables partitioned by a hash bucket of a key and updated in place, bucket by bucket.
+"""Tables split into hash buckets of a key and updated bucket by bucket.
 
 An update replaces every row of the given groups (for example all cycles of the batteries a
-micro-batch touched) by fresh rows. Only the buckets holding those groups are read and
-rewritten, with Spark's dynamic partition overwrite, so the cost follows the change, not the
-table. Replacing rows by key is idempotent: an update replayed after a failure, even after a
-partial write, leaves the same table.
+micro-batch touched) by fresh rows. Only the buckets holding those groups are read and written
+anew, so the cost follows the change, not the table.
+
+Each update is a folder ``v=<version>/buckets=<count>/_bucket=<number>`` of its own and counts once
+Spark's commit marker is in it; a bucket's newest counted folder holds its rows. A stop at any point
+thus leaves the table as it was, and the same update run again gives the same table. When buckets
+outgrow ``BUCKET_BYTES``, one update writes the whole table into more of them. Superseded folders
+stay until the table's owner removes them.
 """
 
 from __future__ import annotations
@@ -14,29 +18,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelife.session import materialize
-from cyclelife.sources.snapshots import _fs
+from cyclelife.sources.snapshots import _fs, next_version, version_path, versions
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+FIRST_BUCKETS = 64
+BUCKET_BYTES = 32 << 20
 
 
 def bucket_of(cols: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def exists(spark: SparkSession, root: str) -> bool:
-    """True once a write has committed a bucket folder (dynamic overwrites leave no marker at
-    the table root, only committed partition folders)."""
-    fs, p, _ = _fs(spark, root)
-    if not fs.exists(p):
-        return False
-    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(p))
+def _layout(spark: SparkSession, root: str) -> tuple[int, dict[int, str]]:
+    """The bucket count and each bucket's current folder."""
+    count, current = 0, {}
+    for version in reversed(versions(spark, root)):
+        fs, path, jvm = _fs(spark, version_path(root, version))
+        for part in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, f"buckets=*/{BUCKET}=*")):
+            folder = part.getPath()
+            buckets = int(folder.getParent().getName().split("=")[1])
+            count = count or buckets
+            # Folders with another count are older than the last write of the whole table.
+            if buckets == count:
+                current.setdefault(int(folder.getName().split("=")[1]), folder.toString())
+    return count, current
+
+
+def _read(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*folders)
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The whole table without its bucket column, or None before the first write."""
-    return spark.read.parquet(root).drop(BUCKET) if exists(spark, root) else None
+    """The whole table as it is now, or None before the first write."""
+    _, current = _layout(spark, root)
+    return _read(spark, list(current.values())) if current else None
 
 
 def _touched(keys: DataFrame, bucket_cols: Sequence[str], buckets: int) -> list[int]:
@@ -44,38 +59,46 @@ def _touched(keys: DataFrame, bucket_cols: Sequence[str], buckets: int) -> list[
     return sorted(r[0] for r in keys.select(bucket_of(bucket_cols, buckets)).distinct().collect())
 
 
-def read_groups(
-    spark: SparkSession, root: str, keys: DataFrame, bucket_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame | None:
-    """Rows of the groups in ``keys`` (columns ``bucket_cols``), reading only their buckets."""
-    if not exists(spark, root):
+def read_groups(spark: SparkSession, root: str, keys: DataFrame, bucket_cols: Sequence[str]) -> DataFrame | None:
+    """Rows of the groups in ``keys`` (columns ``bucket_cols``), reading only their buckets.
+
+    None if the table has no such bucket yet.
+    """
+    count, current = _layout(spark, root)
+    folders = [current[b] for b in _touched(keys, bucket_cols, count) if b in current] if current else []
+    if not folders:
         return None
-    touched = _touched(keys, bucket_cols, buckets)
-    rows = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    return rows.join(keys.select(*bucket_cols).distinct(), list(bucket_cols), "left_semi")
+    return _read(spark, folders).join(keys.select(*bucket_cols).distinct(), list(bucket_cols), "left_semi")
+
+
+def _fitting_count(spark: SparkSession, count: int, folders: Sequence[str]) -> int:
+    """``count``, doubled until the rows in ``folders`` fit buckets of ``BUCKET_BYTES``."""
+    size = 0
+    for folder in folders:
+        fs, path, _ = _fs(spark, folder)
+        size += fs.getContentSummary(path).getLength()
+    while size > count * BUCKET_BYTES:
+        count *= 2
+    return count
 
 
 def replace_groups(
-    spark: SparkSession,
-    root: str,
-    fresh: DataFrame,
-    group_cols: Sequence[str],
-    bucket_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, root: str, fresh: DataFrame, group_cols: Sequence[str], bucket_cols: Sequence[str]
 ) -> None:
     """Replace every row whose ``group_cols`` appear in ``fresh`` by the rows of ``fresh``.
 
-    ``bucket_cols`` is a subset of ``group_cols`` that places a whole group in one bucket
-    (for example the unit). The rewritten buckets are computed and checkpointed
-    before the write, since they are read from the same table.
+    ``bucket_cols`` is a subset of ``group_cols`` that places a whole group in one bucket (for
+    example the unit). ``fresh`` is read up to three times, so pass a materialized table.
     """
-    fresh = fresh.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not exists(spark, root):
-        fresh.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(root)
-        return
-    touched = _touched(fresh, bucket_cols, buckets)
-    old = spark.read.parquet(root).where(F.col(BUCKET).isin(touched))
-    kept = old.join(fresh.select(*group_cols).distinct(), list(group_cols), "left_anti")
-    rewritten = materialize(kept.unionByName(fresh))
-    rewritten.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(root)
+    count, current = _layout(spark, root)
+    buckets = _fitting_count(spark, count or FIRST_BUCKETS, list(current.values()))
+    if buckets != count:
+        folders = list(current.values())
+    else:
+        folders = [current[b] for b in _touched(fresh, bucket_cols, count) if b in current]
+    rows = fresh
+    if folders:
+        kept = _read(spark, folders).join(fresh.select(*group_cols).distinct(), list(group_cols), "left_anti")
+        rows = kept.unionByName(fresh)
+    rows = rows.withColumn("buckets", F.lit(buckets)).withColumn(BUCKET, bucket_of(bucket_cols, buckets))
+    rows.write.partitionBy("buckets", BUCKET).parquet(version_path(root, next_version(spark, root)))

@@ -38,6 +38,13 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above every version under ``root``, those that a stop left unfinished included."""
+    fs, p, _ = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return 1 + max((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), default=-1)
+
+
 def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
     """The newest committed version strictly below ``version``."""
     older = [v for v in versions(spark, root) if v < version]

@@ -75,3 +75,30 @@ def test_merge_of_late_readings_equals_full_build(spark, scratch_dir):
     again = _sorted(merge.merge_new_readings(spark, root, every, new), cols)
     want = _sorted(cyc.labelled_cycles(every), cols)
     assert _same(merged, want) and _same(again, want)
+
+
+def test_update_stopped_half_way_leaves_the_table_and_can_run_again(spark, scratch_dir):
+    root = f"{scratch_dir}/table"
+    frame = lambda rows: spark.createDataFrame(rows, "unit string, n long")
+    bk.replace_groups(spark, root, frame([(f"u{i}", i) for i in range(50)]), ["unit"], ["unit"])
+    # An update that stopped before its commit marker: new rows of one unit, and nothing else.
+    half = f"{snap.version_path(root, 1)}/buckets=64/_bucket=3"
+    frame([("u1", -1)]).write.parquet(half)
+    assert {r["unit"]: r["n"] for r in bk.read_table(spark, root).collect()} == {f"u{i}": i for i in range(50)}
+    for _ in range(2):
+        bk.replace_groups(spark, root, frame([("u1", 100), ("new", 7)]), ["unit"], ["unit"])
+        want = {f"u{i}": i for i in range(50)} | {"u1": 100, "new": 7}
+        assert sorted(map(tuple, bk.read_table(spark, root).collect())) == sorted(want.items())
+
+
+def test_buckets_multiply_with_the_table(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([(f"u{i}", i) for i in range(200)], "unit string, n long")
+    bk.replace_groups(spark, root, rows, ["unit"], ["unit"])
+    monkeypatch.setattr(bk, "BUCKET_BYTES", 200)
+    bk.replace_groups(spark, root, rows.where("n < 5").selectExpr("unit", "-n AS n"), ["unit"], ["unit"])
+    assert bk._layout(spark, root)[0] > bk.FIRST_BUCKETS
+    want = sorted((f"u{i}", -i if i < 5 else i) for i in range(200))
+    assert sorted(map(tuple, bk.read_table(spark, root).collect())) == want
+    some = bk.read_groups(spark, root, rows.where("n = 7"), ["unit"])
+    assert [tuple(r) for r in some.collect()] == [("u7", 7)]
