@@ -2,9 +2,8 @@
 
 Raw samples are aggregated once per (unit, cycle). Every per-unit quantity (first and last cycle,
 initial capacity, end of life) is a grouped aggregate joined back on the unit key rather than a
-window over the unit: aggregates combine map-side, so a unit holding a large share of all cycles
-never lands in a single task, and adaptive execution turns the join into a broadcast when the
-per-unit table is small or splits a skewed unit partition when it is not.
+window over the unit. Aggregates combine map-side, and the joins back deal each unit's cycles over
+``UNIT_PARTS`` keys, so a unit holding a large share of all cycles never lands in a single task.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ from cyclelife.spec import (
 _FIRST = "_first_cycle"
 _LAST = "_last_cycle"
 _HIT = "_eol_hit"
+_PART = "_unit_part"
+# Keys that the cycles of one unit are dealt over in joins with per-unit tables.
+UNIT_PARTS = 32
 
 
 def keyed_readings(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
@@ -35,6 +37,20 @@ def keyed_readings(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFram
     return readings.where(F.col(spec.unit).isNotNull() & F.col(spec.cycle).isNotNull())
 
 
+def join_units(cycles: DataFrame, per_unit: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
+    """Join per-cycle rows with a table of one or a few rows per unit.
+
+    The rows of ``per_unit`` are repeated for every part, which is cheap beside a unit's cycles.
+    """
+    part = F.pmod(F.xxhash64(spec.cycle), F.lit(UNIT_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(UNIT_PARTS - 1)))
+    return (
+        cycles.withColumn(_PART, part)
+        .join(per_unit.withColumn(_PART, parts), [spec.unit, _PART])
+        .drop(_PART)
+    )
+
+
 def cycle_features(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
     """One row per (unit, cycle): duration and per-channel mean, sample std, min and max.
 
@@ -93,7 +109,7 @@ def soh_percent(spec: ReadingSpec = BATTERY):
 def state_of_health(cycles: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
     """Add ``Initial_Capacity_Ah`` and ``SOH_Percent`` to a per-cycle table."""
     ranges = unit_ranges(cycles, spec).select(spec.unit, INITIAL_CAPACITY)
-    return cycles.join(ranges, spec.unit).withColumn(SOH, soh_percent(spec))
+    return join_units(cycles, ranges, spec).withColumn(SOH, soh_percent(spec))
 
 
 def _eol_hits(with_initial: DataFrame, eol_ratio: float, spec: ReadingSpec) -> DataFrame:
@@ -121,8 +137,8 @@ def unit_end_of_life(
     """``end_of_life`` over an already aggregated per-cycle table."""
     ranges = unit_ranges(cycles, spec)
     hits = _eol_hits(
-        cycles.select(spec.unit, spec.cycle, spec.capacity).join(
-            ranges.select(spec.unit, INITIAL_CAPACITY), spec.unit
+        join_units(
+            cycles.select(spec.unit, spec.cycle, spec.capacity), ranges.select(spec.unit, INITIAL_CAPACITY), spec
         ),
         eol_ratio,
         spec,
@@ -145,13 +161,13 @@ def label_cycles(
     (``cycle_table``) rather than a plan over raw readings.
     """
     ranges = unit_ranges(cycles, spec)
-    with_initial = cycles.join(ranges, spec.unit)
-    hits = _eol_hits(with_initial, eol_ratio, spec)
+    capacities = cycles.select(spec.unit, spec.cycle, spec.capacity)
+    hits = _eol_hits(join_units(capacities, ranges, spec), eol_ratio, spec)
     cycle = F.col(spec.cycle)
     eol = F.coalesce(F.col(_HIT), F.col(_LAST))
     span = F.greatest(F.col(_LAST) - F.col(_FIRST), F.lit(1))
     out = (
-        with_initial.join(hits, spec.unit)
+        join_units(cycles, ranges.join(hits, spec.unit), spec)
         .withColumn(SOH, soh_percent(spec))
         .withColumn(EOL_CYCLE, eol)
         .withColumn(RUL, F.greatest(eol - cycle, F.lit(0)).cast("bigint"))
@@ -188,7 +204,7 @@ def normalized_cycle(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFr
         F.min(spec.cycle).alias(_FIRST), F.max(spec.cycle).alias(_LAST)
     )
     span = F.greatest(F.col(_LAST) - F.col(_FIRST), F.lit(1))
-    return cycles.join(ranges, spec.unit).select(
+    return join_units(cycles, ranges, spec).select(
         spec.unit,
         spec.cycle,
         ((F.col(spec.cycle) - F.col(_FIRST)) / span).cast("double").alias(NORMALIZED_CYCLE),
@@ -210,7 +226,7 @@ def eol_ratio_sensitivity(
     cycles = materialize(cycles)
     ranges = unit_ranges(cycles, spec)
     ratios = F.array(*[F.lit(k / 100.0) for k in ratio_percents])
-    with_initial = cycles.join(ranges.select(spec.unit, INITIAL_CAPACITY), spec.unit)
+    with_initial = join_units(cycles, ranges.select(spec.unit, INITIAL_CAPACITY), spec)
     hits = (
         with_initial.select(
             spec.unit,
@@ -270,9 +286,8 @@ def remaining_life_by_ratio(
     """
     arr = F.array(*[F.lit(float(r)) for r in ratios])
     ranges = unit_ranges(cycles, spec)
-    with_initial = cycles.select(spec.unit, spec.cycle, spec.capacity).join(
-        ranges.select(spec.unit, INITIAL_CAPACITY), spec.unit
-    )
+    capacities = cycles.select(spec.unit, spec.cycle, spec.capacity)
+    with_initial = join_units(capacities, ranges.select(spec.unit, INITIAL_CAPACITY), spec)
     hits = (
         with_initial.select(
             spec.unit,
@@ -288,8 +303,7 @@ def remaining_life_by_ratio(
         .select(spec.unit, "EOL_Ratio", F.coalesce(F.col(_HIT), F.col(_LAST)).alias(EOL_CYCLE))
     )
     return (
-        cycles.select(spec.unit, spec.cycle)
-        .join(eol, spec.unit)
+        join_units(cycles.select(spec.unit, spec.cycle), eol, spec)
         .select(
             spec.unit,
             spec.cycle,

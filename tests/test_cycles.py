@@ -127,3 +127,15 @@ def test_rul_never_negative_and_never_rises(spark, small_tables):
         prev = last.get(r["Battery_ID"])
         assert prev is None or r["RUL_Cycles"] <= prev
         last[r["Battery_ID"]] = r["RUL_Cycles"]
+
+
+def test_join_deals_a_large_unit_over_tasks(spark):
+    # Otherwise Spark merges such small partitions into one.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    cycles = spark.range(4000).selectExpr("IF(id % 2 = 0, 'hot', 'u' || id) AS Battery_ID", "id AS Cycle_Number")
+    units = cycles.groupBy("Battery_ID").count()
+    joined = ops.join_units(cycles.hint("merge"), units)
+    parts = joined.where("Battery_ID = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert joined.count() == 4000
+    assert sum(r["count"] for r in parts) == 2000 and max(r["count"] for r in parts) < 1000
