@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cyclelife.operators.knn import nearest_neighbours
 from cyclelife.operators.prepare import apply_preprocessing, fit_preprocessing
 from cyclelife.session import materialize
+from cyclelife.sources import snapshots as snap
 from cyclelife.spec import BATTERY, LEADERBOARD_ROWS, N_FOLDS, RUL, ReadingSpec
 
 CV_FOLD = "Fold"
@@ -164,48 +165,47 @@ def resumable_fold_scores(
     features: Sequence[str],
     grid: DataFrame,
     out_dir: str,
-    max_units: int | None = None,
     spec: ReadingSpec = BATTERY,
     label: str = RUL,
     folds: int = N_FOLDS,
-) -> DataFrame | None:
-    """Grid search that survives a stop: the work is cut into one unit per fold, scoring
-    every candidate on that fold from one shared neighbour ranking, and each finished unit's
-    scores are written under ``out_dir`` before the next starts.
-
-    A rerun with the same ``out_dir`` reuses the saved fold statistics and scores and computes
-    only the missing folds; ``max_units`` caps how many folds one run computes (a time budget).
-    Returns the full (grid_index, Fold) table once every unit is saved, else None.
-    """
-    from cyclelife.session import materialize as _mat
-    from cyclelife.sources import snapshots as snap
+) -> DataFrame:
+    """Grid search that survives a stop: fold by fold, the scores of all candidates are written
+    under ``out_dir`` before the next fold starts.
 
+    A rerun with the same ``train`` and ``out_dir`` reuses the saved fold statistics and computes
+    only the (candidate, fold) pairs without a saved score. A candidate is known by its setting, so
+    the grid may grow or be renumbered between runs. Returns the full (grid_index, Fold) table.
+    """
     spark = train.sparkSession
     feats = list(features)
-    stats_root = f"{out_dir}/fold_stats"
+    stats_root, scores_root = f"{out_dir}/fold_stats", f"{out_dir}/scores"
     stats = snap.read_latest(spark, stats_root)
     if stats is None:
         keyed = train.select(spec.unit, F.col(spec.cycle).alias(RAW_CYCLE), *feats, label, CV_FOLD)
         snap.write_version(fold_preprocessing_stats(keyed, feats, folds), stats_root, 0)
         stats = snap.read_latest(spark, stats_root)
-    metrics = sorted(r["metric"] for r in grid.select("metric").distinct().collect())
-    max_k = int(grid.agg(F.max("n_neighbors")).first()[0])
-    done = 0
-    for fold in range(1, folds + 1):
-        unit_root = f"{out_dir}/scores/fold_{fold}"
-        if snap.versions(spark, unit_root):
-            continue
-        if max_units is not None and done >= max_units:
-            return None
-        nb = _mat(cv_neighbours(train, feats, max_k, metrics, stats, spec, label, folds, [fold]))
-        scores = score_candidates(nb, grid, folds).where(F.col(CV_FOLD) == fold)
-        snap.write_version(scores, unit_root, 0)
-        done += 1
-    saved = spark.read.parquet(f"{out_dir}/scores/*/v=*")
+    setting = ["metric", "n_neighbors", "weights", CV_FOLD]
     every = grid.select(
         "grid_index", "metric", "n_neighbors", "weights",
         F.explode(F.sequence(F.lit(1), F.lit(folds)).cast("array<bigint>")).alias(CV_FOLD),
     )
-    return every.join(saved.select("grid_index", CV_FOLD, "RMSE"), ["grid_index", CV_FOLD], "left").select(
+
+    def saved() -> DataFrame | None:
+        done = [snap.version_path(scores_root, v) for v in snap.versions(spark, scores_root)]
+        return spark.read.parquet(*done).select(*setting, "RMSE").dropDuplicates(setting) if done else None
+
+    before = saved()
+    missing = materialize(every if before is None else every.join(before, setting, "left_anti"))
+    # One row per fold, whatever the size of the grid.
+    todo = missing.groupBy(CV_FOLD).agg(F.max("n_neighbors").alias("k"), F.collect_set("metric").alias("metrics"))
+    for fold, max_k, metrics in sorted(tuple(r) for r in todo.collect()):
+        candidates = missing.where(F.col(CV_FOLD) == fold).drop(CV_FOLD)
+        nb = materialize(cv_neighbours(train, feats, max_k, sorted(metrics), stats, spec, label, folds, [fold]))
+        scores = score_candidates(nb, candidates, folds).where(F.col(CV_FOLD) == fold)
+        snap.write_version(scores, scores_root, snap.next_version(spark, scores_root))
+    scores = saved()
+    if scores is None:
+        return every.withColumn("RMSE", F.lit(None).cast("double"))
+    return every.join(scores, setting, "left").select(
         "grid_index", CV_FOLD, "metric", "n_neighbors", "weights", "RMSE"
     )

@@ -31,6 +31,8 @@ FEATURES = BATTERY.feature_columns()
 KEYS = [BATTERY.unit, BATTERY.cycle]
 # Accuracy of approximate medians: rank error at most 1/1000 of the count.
 APPROX_ACCURACY = 1000
+# The setting used when no candidate can be scored.
+UNSCORED = {"metric": BEST_METRIC, "n_neighbors": 1, "weights": BEST_WEIGHTS, "CV_RMSE": None}
 
 
 def lab_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,13 +118,12 @@ def cv_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grid search that keeps finished fold scores across stops. A run is cut off after two
-    folds, as a stopped job would be, and the restart computes only the other three."""
+    """Grid search that saves finished scores in ``out_dir``; a run after a stop, or with a longer
+    grid, computes only the missing ones."""
     out_dir = out_dir or new_work_dir(spark, "grid-search")
     train = _train_rows(spark, tables_dir)
     grid = load_table(spark, tables_dir, "search_grid")
-    first = tun.resumable_fold_scores(train, FEATURES, grid, out_dir, max_units=2)
-    return first if first is not None else tun.resumable_fold_scores(train, FEATURES, grid, out_dir)
+    return tun.resumable_fold_scores(train, FEATURES, grid, out_dir)
 
 
 def cv_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,13 +139,14 @@ def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tuned(spark: SparkSession, tables_dir: str):
     """Split, search, and refit the winner on all training rows.
 
-    Returns (split table, per-candidate results, fold scores, winner row, fitted model).
+    With too few rows to score any candidate, the nearest training row alone predicts.
+    Returns (split table, per-candidate results, fold scores, winner, fitted model).
     """
     split = _split(spark, tables_dir)
     train = split.where(~F.col("Is_Test"))
     scores = materialize(_fold_scores(spark, tables_dir, train))
     results = materialize(tun.cv_results(scores))
-    best = tun.best_candidate(results).first()
+    best = tun.best_candidate(results).first() or UNSCORED
     model = mdl.fit(
         train.select(BATTERY.unit, *FEATURES, RUL), FEATURES, best["metric"], int(best["n_neighbors"]), best["weights"]
     )
@@ -191,7 +193,8 @@ def evaluate_saved_model(spark: SparkSession, model_dir: str, out_dir: str) -> t
     best = tun.best_candidate(results).select("Best_Params")
     metrics = ev.regression_metrics(res).select("MAE", "RMSE", "R2")
     row = metrics.first()
-    bp = best.first()["Best_Params"]
+    winner = best.first()
+    bp = winner["Best_Params"] if winner else None
     metrics_row = spark.createDataFrame(
         [(row["MAE"], row["RMSE"], row["R2"], bp)], "MAE double, RMSE double, R2 double, Best_Params string"
     )
@@ -228,7 +231,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     row = (
         n_readings, sizes["n"], sizes["n"] - sizes["t"], sizes["t"],
-        best["metric"], int(best["n_neighbors"]), best["weights"], float(best["CV_RMSE"]),
+        best["metric"], int(best["n_neighbors"]), best["weights"], best["CV_RMSE"],
         m["MAE"], m["RMSE"], m["R2"],
     )
     return spark.createDataFrame([row], schema)
