@@ -126,6 +126,13 @@ def _blocks(n: int, target: int) -> int:
     return max(1, math.ceil(n / target))
 
 
+def _largest_partition(rows: DataFrame, part_cols: list[str]) -> tuple[int, int]:
+    """(rows of the largest partition, number of partitions)."""
+    sizes = rows.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_n"))
+    largest, parts = sizes.agg(F.max("_n"), F.count("_n")).first()
+    return largest or 0, parts
+
+
 def nearest_neighbours(
     queries: DataFrame,
     train: DataFrame,
@@ -154,9 +161,11 @@ def nearest_neighbours(
             raise ValueError(f"unknown metric {m!r}; use one of {METRICS}")
     if blocks is None:
         spark = queries.sparkSession
-        nq, nt = queries.count(), train.count()
+        # Rows only meet inside their partition, so the largest one sets the block counts.
+        (nq, parts), (nt, _) = _largest_partition(queries, part_cols), _largest_partition(train, part_cols)
         b = _blocks(nt, TRAIN_BLOCK_ROWS)
-        a = max(_blocks(nq, QUERY_BLOCK_ROWS), math.ceil(spark.sparkContext.defaultParallelism / b))
+        cells = b * max(1, parts)
+        a = max(_blocks(nq, QUERY_BLOCK_ROWS), math.ceil(spark.sparkContext.defaultParallelism / cells))
         a = min(a, max(1, nq))
     else:
         a, b = blocks

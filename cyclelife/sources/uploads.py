@@ -135,9 +135,10 @@ def _refused(current: DataFrame, parsed: DataFrame) -> DataFrame:
         "upload_id",
         F.lit(None).cast("bigint").alias("line_no"),
         F.when(F.col("_empty"), F.lit("empty")).otherwise(F.lit("missing_columns")).alias("Reason"),
+        "Missing_Columns",
     )
     bad_lines = parsed.where(F.col("Reason").isNotNull()).select("upload_id", "line_no", "Reason")
-    return refused.unionByName(bad_lines)
+    return refused.unionByName(bad_lines, allowMissingColumns=True)
 
 
 def ingest(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
@@ -149,14 +150,15 @@ def rejects(uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY) -
     """What ingestion refuses: current uploads that are empty or lack required columns
     (line_no NULL), and quarantined data lines of accepted uploads."""
     current = _current_headers(uploads, lines, spec)
-    return _refused(current, parse_lines(uploads, lines, spec, current))
+    return _refused(current, parse_lines(uploads, lines, spec, current)).drop("Missing_Columns")
 
 
 def ingest_with_rejects(
     uploads: DataFrame, lines: DataFrame, spec: ReadingSpec = BATTERY
 ) -> tuple[DataFrame, DataFrame]:
     """(loaded readings, rejects) from a single parse of the lines, which is checkpointed so
-    that writing both outputs reads the lines once."""
+    that writing both outputs reads the lines once. The rejects name each refused upload's missing
+    columns, sorted."""
     current = materialize(_current_headers(uploads, lines, spec))
     parsed = materialize(parse_lines(uploads, lines, spec, current))
     return _loaded(parsed, spec), _refused(current, parsed)

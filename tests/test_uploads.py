@@ -57,6 +57,9 @@ def test_ingest_and_rejects(spark):
         (2, 3, "bad_number"), (2, 4, "field_count"), (3, None, "missing_columns"),
         (4, None, "empty"), (5, None, "missing_columns"), (6, 2, "bad_number"),
     }
+    _, refused = up.ingest_with_rejects(uploads, lines)
+    missing = {r["upload_id"]: r["Missing_Columns"] for r in refused.where("line_no IS NULL").collect()}
+    assert missing[5] == ["Capacity_Ah", "Voltage_V"]
 
 
 def _python_ingest(uploads, lines):
