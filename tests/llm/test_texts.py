@@ -176,3 +176,27 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/b/own.py": ("GPL-3.0", "a/b/own.py"),
     }
     assert licences.scan(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_licences_of_whole_files_headers_and_identifiers(spark):
+    # The files are made up for the test; their notices have the wording that the licences ask for.
+    full = licences.known_templates()
+    gnu = """/* tool.c - a tool
+ * Copyright (C) 2020 A. Nobody
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    rows = [
+        ("LICENSE", "The MIT License\n\nCopyright (c) 2020 A. Nobody\n\n" + full["MIT"][-1], "MIT"),
+        ("a/COPYING", full["GPL-3.0"][-1], "GPL-3.0"), ("b/COPYING", full["AGPL-3.0"][-1], "AGPL-3.0"),
+        ("c/LICENSE", "Copyright (c) 2020\n" + full["BSD-2-Clause"][-1], "BSD-2-Clause"), ("tool.c", gnu, "GPL-2.0"),
+        ("x.c", "// SPDX-License-Identifier: GPL-2.0-only\nint x;", "GPL-2.0"),
+        ("y.html", "<!-- SPDX-License-Identifier: MIT OR Apache-2.0 -->", "MIT OR Apache-2.0"),
+        ("z.txt", "Mozilla Public License Version 2.0", "MPL-2.0"), ("c/none.txt", "My driving license is new.", "BSD-2-Clause"),
+    ]
+    found = licences.scan(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: licence for path, _, licence in rows}
