@@ -1,10 +1,10 @@
 """Main text of web pages by composite text density.
 
 Each block of the page gets a density: its characters outside links for each tag, lowered by the
-share of its text that is in links. A block's score is the sum of its children's densities. The block
-with the highest score leads to the main text: its outermost ancestor that is at least as dense as
-the sparsest step on the way up to the body is taken whole. Menus, adverts, forms and the like never
-count and are never taken.
+share of its text that is in links. A block's score is the sum of its children's densities. The sparsest
+step from the block with the highest score up to below the body sets a threshold. In every block that
+reaches it, the part with the highest score is main text; sparse blocks and lists of links beside or
+inside it are not. Menus, adverts, forms and the like never count and are never taken.
 """
 
 from __future__ import annotations
@@ -57,6 +57,9 @@ CLOSES = {
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
     "tbody": {"thead", "tbody", "tr", "td", "th"},
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: So many links make a list of links.
+LINK_LIST = 3
 #: An end tag or an implied end does not reach beyond these.
 WALLS = {"table", "ul", "ol", "dl", "body", "html"}
 
@@ -177,7 +180,12 @@ def _density(node: Block, link_share: float) -> float:
     return plain / node.tags * math.log(max(ratio, 1.0) + math.e) / max(base, 1.0)
 
 
+def _blocks(node: Block) -> list[Block]:
+    return [p for p in node.parts if isinstance(p, Block) and not p.dropped]
+
+
 def main_block(root: Block) -> Block:
+    """The block that holds the main text, with all other parts taken out of it."""
     blocks = _in_order(root)
     for node in reversed(blocks):
         for part in node.parts:
@@ -193,23 +201,60 @@ def main_block(root: Block) -> Block:
                 node.linked += size * part[1]
     share = root.linked / max(1, root.chars)
     density = {id(n): _density(n, share) for n in blocks}
+    score = {id(n): sum(density[id(p)] for p in _blocks(n)) for n in blocks}
     body = next((n for n in blocks if n.tag == "body"), root)
 
-    def score(node: Block) -> float:
-        return sum(density[id(p)] for p in node.parts if isinstance(p, Block) and not p.dropped)
-
-    best = max(blocks, key=score)
+    best = max(blocks, key=lambda n: score[id(n)])
     path = []
     while best and best is not body:
         path.append(best)
         best = best.parent
-    threshold = min((density[id(n)] for n in [*path, body]), default=0.0)
-    # A page that names its article says where the climb ends.
-    named = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
-    if named:
-        articles = [i for i in named if path[i].tag == "article"]
-        return path[(articles or named)[-1]]
-    return next((n for n in reversed(path) if density[id(n)] >= threshold), body)
+    # The body's own density says little: every menu and footer line on the page lowers it.
+    threshold = min(density[id(n)] for n in path or [body])
+    # A page that names its article says where the main text starts and ends.
+    articles = [n for n in path if n.tag == "article"]
+    top = (articles or [n for n in path if n.tag == "main"] or [body])[-1]
+    _take_out_the_rest(top, density, score, threshold, whole=bool(articles))
+    return top
+
+
+def _take_out_the_rest(
+    top: Block, density: dict[int, float], score: dict[int, float], threshold: float, whole: bool
+) -> None:
+    """Keep the block with the highest score in each block of ``top`` that reaches the threshold.
+
+    What is kept is kept with its short lines, but without sparse lists of links. ``whole`` keeps ``top``.
+    """
+    blocks = _in_order(top)
+    highest: dict[int, Block] = {}
+    for node in reversed(blocks):
+        highest[id(node)] = max([node, *(highest[id(p)] for p in _blocks(node))], key=lambda n: score[id(n)])
+    kept = {id(top)} if whole else set()
+    for node in blocks:
+        if node is not top and id(node.parent) in kept:
+            kept.add(id(node))
+        elif density[id(node)] >= threshold:
+            kept.add(id(highest[id(node)]))
+    holds = set(kept)
+    for node in reversed(blocks):
+        if node is not top and node.links >= LINK_LIST and 2 * node.linked > node.chars and density[id(node)] < threshold:
+            node.dropped = True
+        elif id(node) not in kept:
+            parts, follows = [], False
+            for part in reversed(node.parts):
+                if not isinstance(part, Block):
+                    size = len(part[0].strip())
+                    if not part[1] and size * math.log(size + math.e) >= threshold:
+                        parts.append(part)
+                        holds.add(id(node))
+                elif not part.dropped:
+                    # A heading belongs to what it stands above.
+                    if id(part) in holds or (follows and part.tag in HEADINGS):
+                        parts.append(part)
+                        holds.add(id(node))
+                    follows = id(part) in holds or (follows and part.tag in HEADINGS)
+            if node.tag not in HEADINGS:
+                node.parts = parts[::-1]
 
 
 def main_text(html: str | None) -> str:

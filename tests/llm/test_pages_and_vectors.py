@@ -21,6 +21,16 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert [found[i]["text"] for i in (2, 3, 4, 6)] == ["", "", "plain text", "deep"]
 
 
+def test_main_text_of_pages_without_telling_names():
+    # The page is made up for the test.
+    long = [f"<p>{' '.join(f'word{i}{n}' for n in range(60))}.</p>" for i in range(8)]
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(12)) + "</ul>"
+    page = (f"<body><div><div>{links}</div><div><h1>Title</h1><div>{''.join(long[:4])}<p>Short.</p>{links}</div></div>"
+            f"<div><span>By us</span></div></div><div>{''.join(long[4:])}</div><div>{links}</div></body>")
+    want = [p[3:-4] for p in long]
+    assert main_text.main_text(page).split("\n") == ["Title", *want[:4], "Short.", *want[4:]]
+
+
 def test_top_k_equals_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 50)
     monkeypatch.setattr(vector_search, "PROBES", 20)
