@@ -1,7 +1,7 @@
 """Find personal data, and the terms that give it away.
 
-Addresses, card and phone numbers follow fixed forms. Beyond them, a term that occurs mostly beside one
-of these values discloses it even when the value is blanked. How much is measured on the whole corpus:
+Addresses, card and phone numbers follow fixed forms. Beyond them, a term that occurs mostly in documents
+with one of these values discloses it even when the value is blanked. How much is measured on the whole corpus:
 the pointwise mutual information of value and term, as a share of the value's own information. Terms
 above one threshold are generalised, above a second one removed. All work is done with SQL functions.
 """
@@ -53,11 +53,10 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _placed(kind: str, text: Column, found: Column, pattern: str, shift: Column | int = 0) -> Column:
+def _placed(kind: str, text: Column, found: Column, pattern: Column | str) -> Column:
     """Spans of the matches ``found``: lengths of matches and of what stands between them add up."""
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(shift).cast("long").alias("at") if isinstance(shift, int) else shift.cast("long").alias("at"),
-                     F.array().cast(SPAN).alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["between"])
@@ -85,82 +84,89 @@ def base_spans(docs: DataFrame) -> DataFrame:
     ))
 
 
-def _around(text: Column, span: Column, reach: int) -> Column:
-    """Terms within ``reach`` characters of a span; words cut by the edge are left out."""
-    begin = F.greatest(span["start"] - reach, F.lit(0))
-    sides = (
-        (F.regexp_replace(text.substr((begin + 1).cast("int"), (span["start"] - begin).cast("int")), r"^[\p{L}\p{N}]+", ""),
-         None),
-        (F.regexp_replace(text.substr((span["stop"] + 1).cast("int"), F.lit(reach)), r"[\p{L}\p{N}]+$", ""), span["stop"]),
-    )
-    terms = []
-    for side, shift in sides:
-        shift = span["start"] - F.length(side) if shift is None else shift
-        terms.append(_placed("term", side, F.regexp_extract_all(side, F.lit(TERM), F.lit(0)), TERM, shift))
-    return F.concat(*terms)
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of each span, so that all else keeps its position."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
+    def add(state: Column, s: Column) -> Column:
+        at = state["at"]
+        begin, end = F.greatest(at, s["start"]), F.greatest(at, s["stop"])
+        kept = text.substr((at + 1).cast("int"), (begin - at).cast("int"))
+        return F.struct(end.alias("at"), F.concat(state["out"], kept, F.repeat(F.lit(" "), (end - begin).cast("int"))).alias("out"))
 
-def disclosing_terms(
-    found: DataFrame, docs: DataFrame, least_documents: int, threshold: float
-) -> DataFrame:
-    """(value, term, disclosure) of terms that give a value away.
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))))
+    rest = lambda s: F.concat(s["out"], text.substr((s["at"] + 1).cast("int"), F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(places, start, add, rest))
 
-    ``found`` has doc_id, value and terms. Both must meet in ``least_documents`` documents, as a rare
-    word beside a rare value says nothing. How common a term is, all documents tell.
+
+def disclosing_terms(base: DataFrame, least_documents: int, threshold: float) -> DataFrame:
+    """(term, disclosure) of terms that give a value away, with the most that a term says about any value.
+
+    ``base`` has row, values and words, the distinct forms of terms outside the values. Value and term
+    must meet in ``least_documents`` documents, as a rare word beside a rare value says nothing.
     """
-    met = found.select("doc_id", "value", F.explode("terms").alias("t")).select(
-        "doc_id", "value", F.lower("t.value").alias("term")
-    ).distinct()
+    words = F.array_distinct(F.transform("words", F.lower))
+    held = base.select("row", F.explode("values").alias("value"))
+    # Rarer values can't meet a term often enough.
+    with_value = written(
+        held.groupBy("value").agg(F.count(F.lit(1)).alias("of_value")).where(F.col("of_value") >= least_documents),
+        "values",
+    )
+    holders = written(held.join(with_value.select("value"), "value"), "values-of-documents")
     together = written(
-        met.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_documents),
+        holders.join(base.select("row", words.alias("terms")), "row").select("value", F.explode("terms").alias("term"))
+        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_documents),
         "terms-beside-values",
     )
-    with_value = found.select("doc_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("of_value"))
     terms = written(together.select("term").distinct(), "terms")
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), F.lit(0)))
     # Counted before the join, so that it sees each term once however common it is.
-    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(
+    with_term = base.select(F.explode(words).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("of_term")
     ).join(terms, "term")
-    n = F.lit(float(max(2, docs.count())))
+    n = F.lit(float(max(2, base.count())))
     information = F.log(n / F.col("of_value"))
     shared = F.log(n * F.col("both") / F.col("of_value") / F.col("of_term"))
     return written(
         together.join(with_value, "value").join(with_term, "term")
-        .select("value", "term", F.try_divide(shared, information).alias("disclosure"))
-        .where(F.col("disclosure") >= threshold),
+        .select("term", F.try_divide(shared, information).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold).groupBy("term").agg(F.max("disclosure").alias("disclosure")),
         "disclosing-terms",
     )
 
 
 @tidy
-def find(
-    docs: DataFrame, reach: int = 40, least_documents: int = 5, generalise: float = 0.7, remove: float = 0.9
-) -> DataFrame:
+def find(docs: DataFrame, least_documents: int = 5, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
     """doc_id, the spans of each kind and ``terms``: the spans of disclosing terms.
 
-    The kind of a term is ``term`` if it is to be generalised and ``secret`` if it is to be removed. A
-    NULL or empty text has no spans. Rows that share an id share their terms. An empty table gives an
-    empty result, and columns beyond doc_id and text are ignored.
+    A term discloses a value if documents with the value hold it and few others do, wherever it stands.
+    It is then marked in all documents, also in those without the value. Its kind is ``term`` if it is to
+    be generalised and ``secret`` if it is to be removed. A NULL or empty text has no spans. An empty
+    table gives an empty result, and columns beyond doc_id and text are ignored.
     """
     kinds = list(PATTERNS)
     located = base_spans(docs).withColumn("spans", F.concat(*kinds))
-    beside = F.transform("spans", lambda s: F.struct(
-        F.concat_ws(":", s["kind"], F.lower(s["value"])).alias("value"), _around(F.col("text"), s, reach).alias("terms")))
-    base = written(located.select("doc_id", *kinds, beside.alias("beside")), "personal-data")
-    found = base.select("doc_id", F.inline("beside"))
-    telling = disclosing_terms(found, docs, least_documents, generalise)
+    values = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))
+    rest = located.select("doc_id", *kinds, values.alias("values"), _blanked(F.col("text"), F.col("spans")).alias("rest"))
+    words = F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))
+    base = written(rest.withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    telling = disclosing_terms(base.withColumn("words", words), least_documents, generalise)
     kind = F.when(F.col("disclosure") >= remove, "secret").otherwise("term")
-    terms = (
-        found.select("doc_id", "value", F.explode("terms").alias("t"))
-        .select("doc_id", "value", F.lower("t.value").alias("term"), "t")
-        .join(telling, ["value", "term"])
-        .groupBy("doc_id", "t.start", "t.stop", "term").agg(F.min(kind).alias("kind"))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "kind", "term"))).alias("terms"))
+    marks = written(
+        base.select("row", F.explode(words).alias("form")).withColumn("term", F.lower("form"))
+        .join(telling.select("term", kind.alias("kind")), "term")
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("form", "kind"))).alias("marks")),
+        "terms-of-documents",
     )
-    ordered = F.transform(F.coalesce("terms", F.array()), lambda t: F.struct(
-        t["kind"].alias("kind"), t["start"].alias("start"), t["stop"].alias("stop"), t["term"].alias("value")))
-    return base.drop("beside").join(written(terms, "term-spans"), "doc_id", "left").withColumn("terms", ordered.cast(SPAN))
+    # Only whole terms count, not the same letters inside a longer one.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("marks"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    marked = base.join(marks, "row").withColumn("pattern", pattern).withColumn(
+        "found", F.regexp_extract_all("rest", F.col("pattern"), F.lit(0)))
+    placed = marked.select("row", "marks", _placed("term", F.col("rest"), F.col("found"), F.col("pattern")).alias("terms"))
+    terms = placed.select("row", F.transform("terms", lambda t: F.struct(
+        F.element_at("marks", t["value"]).alias("kind"), t["start"].alias("start"), t["stop"].alias("stop"),
+        F.lower(t["value"]).alias("value"))).alias("terms"))
+    return base.select("row", "doc_id", *kinds).join(written(terms, "term-spans"), "row", "left").select(
+        "doc_id", *kinds, F.coalesce("terms", F.array()).cast(SPAN).alias("terms"))
 
 
 def span_table(found: DataFrame) -> DataFrame:

@@ -135,6 +135,18 @@ def test_terms_that_disclose_a_value(spark):
     assert not found[50]["terms"]
 
 
+def test_disclosing_terms_are_marked_wherever_they_stand(spark):
+    # The address and the names are made up for the test.
+    filler = lambda i: " ".join(words(i, 30))
+    rows = [(i, f"Zanzibar {filler(i)} write to boss@corp.example now, zanzibar", "", "") for i in range(20)]
+    rows += [(i, f"{filler(i)} write to no one now", "", "") for i in range(20, 400)]
+    rows += [(400, f"☃ {filler(400)} zanzibar zanzibars", "", ""), (None, "ZANZIBAR zanzibar", "", "")]
+    found = by_id(personal_data.find(spark.createDataFrame(rows, SCHEMA)))
+    text = {r[0]: r[1] for r in rows}
+    for i, n in ((3, 2), (50, 0), (400, 1), (None, 2)):
+        assert [text[i][t["start"]:t["stop"]].lower() for t in found[i]["terms"]] == ["zanzibar"] * n
+
+
 def test_pieces_cover_documents_and_respect_limits(spark, tmp_path, nothing):
     import os
 
