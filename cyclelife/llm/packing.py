@@ -9,6 +9,7 @@ number of waiting pieces, so nothing is shuffled.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -36,29 +37,47 @@ class Limits:
     waiting: int = 256
 
 
+def with_added_tokens(encode: Callable[[str], list[int]], added: dict[str, int]) -> Callable[[str], list[int]]:
+    """``encode`` for the text between added tokens, and their own ids for these; the longest one counts."""
+    if not added:
+        return encode
+    mark = re.compile("(" + "|".join(re.escape(t) for t in sorted(added, key=len, reverse=True)) + ")")
+
+    def encode_all(text: str) -> list[int]:
+        parts = mark.split(text)
+        if len(parts) == 1:
+            return encode(text)
+        return [i for n, part in enumerate(parts) for i in ([added[part]] if n % 2 else encode(part))]
+
+    return encode_all
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Callable[[str], list[int]]:
     """Text to ids for a byte-level BPE vocabulary in the ``tokenizers`` format.
 
-    If its ids are in merge order, as is usual, a faster library gives the same ids.
+    Added tokens in a text, such as an end mark, get their own ids, as ``tokenizers`` does by default. If
+    the vocabulary's ids are in merge order, as is usual, a faster library gives the same ids.
     """
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        contents = json.load(f)
+    model, added = contents["model"], contents.get("added_tokens") or []
+    plain = not contents.get("normalizer") and not any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip"))
     vocabulary = model["vocab"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     as_byte = {chr(b): b for b in printable}
     as_byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
     merges = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
     ids = [vocabulary[m.replace(" ", "")] for m in merges]
-    if ids == sorted(ids) and all(vocabulary.get(c, 1 << 30) < ids[0] for c in as_byte):
+    if plain and ids == sorted(ids) and all(vocabulary.get(c, 1 << 30) < ids[0] for c in as_byte):
         import tiktoken
 
         ranks = {bytes(as_byte[c] for c in w): i for w, i in vocabulary.items() if i <= ids[-1]}
-        return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return with_added_tokens(encode, {t["content"]: t["id"] for t in added})
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
