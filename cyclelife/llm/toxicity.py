@@ -1,4 +1,4 @@
-"""Toxicity from a weighted lexicon of word beginnings.
+"""Toxicity from a weighted lexicon of word beginnings and short words.
 
 Texts are folded first: look-alike letters, accents and digits that stand for letters become one
 plain letter. An Aho-Corasick automaton then finds all entries in one pass. Hits inside an exception
@@ -38,6 +38,8 @@ KNOWN = (
     "scumbag", "scum", "trash", "clown", "bastard", "asshole", "bitch",
 )
 LENGTHS = range(4, 9)
+#: Ends an entry that is a whole word; shorter words than the first length are entries only as such.
+WORD_END = " "
 
 
 class Folding(dict):
@@ -65,7 +67,7 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``weights`` of word beginnings; ``scale``: the hits by length that score one half."""
+    """``weights`` of word beginnings, or of whole words with a space at the end; ``scale``: the hits by length that score one half."""
 
     weights: dict[str, float]
     scale: float
@@ -93,14 +95,24 @@ def hits_by_length(text: str, automaton: ahocorasick.Automaton | None) -> float:
     for end, (size, weight) in automaton.iter(fold(text)):
         (hits if weight else spared).append((end - size + 1, end, weight))
     if spared:
-        begun = {b: e for b, e, _ in spared}
-        hits = [h for h in hits if not any(b <= h[0] <= e for b, e in begun.items())] if len(begun) < 50 else [h for h in hits if h[0] not in begun]
+        # One sweep from left to right: a hit is spared if a phrase that began before it reaches it.
+        hits.sort()
+        spared.sort()
+        counted, reach, n = [], -1, 0
+        for hit in hits:
+            while n < len(spared) and spared[n][0] <= hit[0]:
+                reach = max(reach, spared[n][1])
+                n += 1
+            if reach < hit[0]:
+                counted.append(hit)
+        hits = counted
     return sum(w for _, _, w in hits) / math.sqrt(1 + len(text) / 100)
 
 
 def _beginnings(text: str) -> set[str]:
     words = set(fold(text).split())
-    return {w[:n] for w in words for n in LENGTHS if len(w) >= n}
+    short = {w + WORD_END for w in words if len(w) < LENGTHS[0]}
+    return short | {w[:n] for w in words for n in LENGTHS if len(w) >= n}
 
 
 def learn_lexicon(
