@@ -22,9 +22,10 @@ from cyclelife.session import materialize
 from cyclelife.sources.readings import MISSING_TOKENS
 from cyclelife.spec import BATTERY, ReadingSpec
 
-# One field and the comma or line start before it. Only a quote at the start of a field opens a
+# One field and the comma before it; the first field gets one too, as a match that takes up no text
+# would skip the comma after an empty first field. Only a quote at the start of a field opens a
 # quoted one, which ends at a quote before a comma or the line's end; any other quote is text.
-FIELD = r'(?:^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*+)'
+FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*+)'
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 INTEGER = r"^[+-]?\d+$"
 BOM = "\ufeff"
@@ -91,7 +92,7 @@ def parse_lines(
     accepted = current.where(F.col("Accepted")).select("upload_id", "header")
     text = _strip_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (F.trim(text) != "")).select(
-        "upload_id", "line_no", F.regexp_extract_all(text, F.lit(FIELD), F.lit(1)).alias("_fields")
+        "upload_id", "line_no", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)).alias("_fields")
     )
     joined = data.join(accepted, "upload_id")
     # Each stage is its own projection so every cell expression is evaluated once.

@@ -140,3 +140,15 @@ def test_stray_quotes_load_and_huge_numbers_are_quarantined(spark):
     table = spark.createDataFrame([(1, i + 1, x) for i, x in enumerate(lines)], "upload_id long, line_no long, line string")
     assert sorted(r["line_no"] for r in ingest(uploads, table).collect()) == [2, 3]
     assert [(r["line_no"], r["Reason"]) for r in rejects(uploads, table).collect()] == [(4, "bad_number")]
+
+
+def test_empty_fields_anywhere_are_missing_values(spark):
+    values = ["B", "1", "2.5", "4.1", "-1.0", "20.5", "1.9"]
+    lines_of = [["" if i in gaps else v for i, v in enumerate(values)] for gaps in ([], [0], [3], [6], [0, 1], [5, 6], range(7))]
+    uploads, lines = _frames(spark, [(1, "gaps.csv", 0, [HEADER, *[",".join(x) for x in lines_of]])])
+    loaded = {r["line_no"]: r for r in up.ingest(uploads, lines).collect()}
+    typed = [str, int, float, float, float, float, float]
+    for number, cells in enumerate(lines_of, 2):
+        want = [t(c) if c else None for t, c in zip(typed, cells, strict=True)]
+        assert [loaded[number][c] for c in HEADER.split(",")] == want
+    assert up.rejects(uploads, lines).count() == 0
