@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelife.llm import (
+    bit_codes,
     exact_dedup,
     jaccard_join,
     main_text,
@@ -64,3 +65,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product, for every fiftieth vector."""
     return vector_search.top_k(load(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors found nearest by cosine, for every fiftieth vector."""
+    return bit_codes.neighbours(load(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
