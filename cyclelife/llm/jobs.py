@@ -14,6 +14,7 @@ from cyclelife.llm import (
     mixing,
     packing,
     personal_data,
+    ranked_search,
     substring_dedup,
     toxicity,
     vector_search,
@@ -70,3 +71,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors found nearest by cosine, for every fiftieth vector."""
     return bit_codes.neighbours(load(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find those that give it away."""
+    return ranked_search.ranked(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
