@@ -14,6 +14,7 @@ from cyclelife.llm import (
     mixing,
     packing,
     personal_data,
+    phrases,
     ranked_search,
     substring_dedup,
     toxicity,
@@ -76,3 +77,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best, to find those that give it away."""
     return ranked_search.ranked(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each language, the phrases whose words go together most."""
+    return phrases.collocations(load(spark, tables_dir, "documents"))
