@@ -35,7 +35,7 @@ LONGEST = 4
 #: Bits of a candidate bitmap.
 SLOTS = 1 << 27
 #: Words that a task holds at a time.
-WORDS = 1 << 20
+WORDS = 1 << 21
 #: Ends a piece of text; this byte never occurs in UTF-8.
 END = b"\xff"
 #: Letters A-Z become lower case, and what splits texts into pieces becomes ``END``.
@@ -107,9 +107,11 @@ def _local_candidates(texts: DataFrame, known: list[np.ndarray], support: int) -
 
     counted = texts.mapInPandas(lambda batches: _by_language(batches, local), "key long, n long")
     shard = F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard")
-    frequent = counted.select(shard, "key", "n").groupBy("shard", "key").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= -(-support // SHARDS)
-    )
+    least = -(-support // SHARDS)
+    local_counts = counted.select(shard, "key", "n").groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # In every other shard a phrase occurs less than ``least`` times, which may rule it out as well.
+    most = F.sum("n") + (SHARDS - F.count("n")) * (least - 1)
+    frequent = local_counts.groupBy("key").agg(most.alias("most")).where(F.col("most") >= support)
     bits = frequent.groupBy(F.expr(f"(key & {SLOTS - 1}L) >> 6").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(key & 63L as int)))").alias("bits")
     )
@@ -134,12 +136,13 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def whole(lang: str, words: list[bytes], starts: int) -> pd.DataFrame:
-        rows = [(b"", 0, sum(w != END for w in words[:starts]))]
+        parts = [pd.DataFrame({"phrase": [b""], "size": 0, "n": starts - words[:starts].count(END)})]
         for size, (keys, able) in enumerate(phrase_keys(words, lang, shared.value), 1):
             places = np.flatnonzero(able[:starts])
             _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
-            rows += [(b" ".join(words[i : i + size]), size, n) for i, n in zip(places[first].tolist(), counts.tolist(), strict=True)]
-        return pd.DataFrame(rows, columns=["phrase", "size", "n"]).assign(lang=lang)
+            own = [b" ".join(words[i : i + size]) for i in places[first].tolist()]
+            parts.append(pd.DataFrame({"phrase": own, "size": size, "n": counts}))
+        return pd.concat(parts).assign(lang=lang)
 
     counted = texts.mapInPandas(lambda batches: _by_language(batches, whole), "phrase binary, size int, n long, lang string")
     return counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n")).where(
