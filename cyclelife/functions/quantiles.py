@@ -140,7 +140,8 @@ def column_quantiles(
         *[F.percentile_approx(F.col(c).cast("double"), lows + highs, accuracy).alias(f"_br{j}") for j, c in enumerate(cols)],
     )
     if g:
-        source = df.join(F.broadcast(first), g)
+        # One group column is a fold; of several, there may be too many groups to broadcast.
+        source = df.join(F.broadcast(first) if len(g) == 1 else first, g)
 
         def bound(j, k):
             return F.col(f"_br{j}")[k]
@@ -215,7 +216,7 @@ def column_quantiles(
     if not g:
         return df.agg(*[F.count(c).alias(f"_n{j}") for j, c in enumerate(cols)], *extra_aggs, *exact)
     bad = result.where(F.col("_miss")).select(*g)
-    redo = df.join(F.broadcast(bad), g).groupBy(*g).agg(*exact)
+    redo = df.join(F.broadcast(bad) if len(g) == 1 else bad, g).groupBy(*g).agg(*exact)
     qnames = [f"_q{j}_{i}" for j in range(len(cols)) for i in range(np_)]
     fixed = result.where(F.col("_miss")).drop(*qnames, "_miss").join(redo, g)
     return result.where(~F.col("_miss")).drop("_miss").unionByName(fixed)

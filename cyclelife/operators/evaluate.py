@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,11 @@ def r2_expr(sse, sst, n):
     )
 
 
-def regression_metrics(res: DataFrame) -> DataFrame:
-    """One row: Rows, MAE, RMSE and R2 over a residuals table."""
+def grouped_metrics(res: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows, MAE, RMSE and R2 over each group of a residuals table."""
     e = F.col("Residual")
     y = F.col("Actual_RUL").cast("double")
-    agg = res.agg(
+    agg = res.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("Rows"),
         F.avg(F.abs(e)).alias("MAE"),
         F.sqrt(F.avg(e * e)).alias("RMSE"),
@@ -38,11 +40,16 @@ def regression_metrics(res: DataFrame) -> DataFrame:
         (F.var_pop(y) * F.count(y)).alias("_sst"),
     )
     return agg.select(
-        F.col("Rows").cast("bigint"), "MAE", "RMSE",
+        *group_cols, F.col("Rows").cast("bigint"), "MAE", "RMSE",
         r2_expr(F.col("_sse"), F.col("_sst"), F.col("Rows")).alias("R2"),
     )
 
 
+def regression_metrics(res: DataFrame) -> DataFrame:
+    """One row: Rows, MAE, RMSE and R2 over a residuals table."""
+    return grouped_metrics(res)
+
+
 def parity_bounds(res: DataFrame) -> DataFrame:
     """One row: the smallest and largest of all actual and predicted values."""
     a = F.col("Actual_RUL").cast("double")

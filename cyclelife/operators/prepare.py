@@ -128,8 +128,9 @@ def apply_preprocessing(
 ) -> DataFrame:
     """Fill each feature with its group's median and z-score it; other columns pass through.
 
-    With groups, the wide per-group statistics (one row per group) are broadcast and joined on
-    the group key. A feature without any fitted value becomes 0.
+    With groups, the wide per-group statistics (one row per group) are joined on the group key. A
+    single group column is a fold, so its table is broadcast; there may be many groups of several
+    columns, and Spark decides by their size. A feature without any fitted value becomes 0.
     """
     g = list(group_cols)
     if not g:
@@ -144,7 +145,7 @@ def apply_preprocessing(
             for i, f in enumerate(features)
         ]
     )
-    joined = df.join(F.broadcast(wide), g)
+    joined = df.join(F.broadcast(wide) if len(g) == 1 else wide, g)
     feat_index = {f: i for i, f in enumerate(features)}
     cols = []
     for c in df.columns:

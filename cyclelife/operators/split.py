@@ -21,24 +21,28 @@ _BUCKET = "_bucket"
 BUCKET_HEX_DIGITS = 4
 
 
-def seeded_rank(df: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add ``_rank`` (0-based position in the seeded hash order) and ``_n`` (row count)."""
+def seeded_rank(df: DataFrame, keys: Sequence[str], seed: int = SEED, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``_rank`` (0-based position in the seeded hash order) and ``_n`` (row count), both within
+    the row's group if ``group_cols`` are given."""
+    groups = list(group_cols)
     h = F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys]))
     hashed = df.withColumn(_HASH, h).withColumn(
         _BUCKET, F.conv(F.substring(_HASH, 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
     )
-    counts = hashed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_c"))
-    # At most 16^4 rows: the offsets table is bounded whatever the input size.
-    everything = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    counts = hashed.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias("_c"))
+    # At most 16^4 rows for each group, whatever the input size.
+    ordered = Window.partitionBy(*groups).orderBy(_BUCKET)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
+        *groups,
         _BUCKET,
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
         F.sum("_c").over(everything).alias("_n"),
     )
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(_HASH, *keys)
+    in_bucket = Window.partitionBy(*groups, _BUCKET).orderBy(_HASH, *keys)
     return (
-        hashed.join(F.broadcast(offsets), _BUCKET)
+        hashed.join(offsets if groups else F.broadcast(offsets), [*groups, _BUCKET])
         .withColumn("_rank", F.col("_off") + F.row_number().over(in_bucket) - 1)
         .drop(_HASH, _BUCKET, "_off")
     )
@@ -50,17 +54,25 @@ def test_size(n, share: float = TEST_SHARE):
 
 
 def split_and_fold(
-    df: DataFrame, keys: Sequence[str], seed: int = SEED, share: float = TEST_SHARE, folds: int = N_FOLDS
+    df: DataFrame,
+    keys: Sequence[str],
+    seed: int = SEED,
+    share: float = TEST_SHARE,
+    folds: int = N_FOLDS,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``Is_Test`` (exactly ceil(share * n) rows) and ``Fold`` (1..folds on training rows,
     NULL on test rows).
 
     Folds are consecutive blocks of the shuffled training order; the first (m mod folds)
-    folds hold one extra row.
+    folds hold one extra row. With ``group_cols``, each group is split on its own, and fewer than
+    ``folds`` training rows get a fold each.
     """
-    ranked = seeded_rank(df, keys, seed)
+    ranked = seeded_rank(df, keys, seed, group_cols)
     t = test_size(F.col("_n"), share)
     m = F.col("_n") - t
+    if group_cols:
+        folds = F.greatest(F.least(m, F.lit(folds)), F.lit(1))
     r = F.col("_rank") - t
     q = F.floor(m / folds).cast("bigint")
     rem = m - q * folds

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclelife.operators.knn import nearest_neighbours
@@ -24,10 +24,11 @@ CV_FOLD = "Fold"
 RAW_CYCLE = "Raw_Cycle_Number"
 
 
-def fold_rows(train: DataFrame, folds: int = N_FOLDS) -> tuple[DataFrame, DataFrame]:
+def fold_rows(train: DataFrame, folds: int | Column = N_FOLDS) -> tuple[DataFrame, DataFrame]:
     """(fitting rows, validation rows), both tagged with the fold ``_cv`` they serve.
 
-    A training row fits every fold but its own and validates its own fold.
+    A training row fits every fold but its own and validates its own fold. The number of folds may be a
+    column of ``train``.
     """
     fit_rows = train.withColumn(
         "_cv",
@@ -37,11 +38,13 @@ def fold_rows(train: DataFrame, folds: int = N_FOLDS) -> tuple[DataFrame, DataFr
     return fit_rows, val_rows
 
 
-def fold_preprocessing_stats(train: DataFrame, features: Sequence[str], folds: int = N_FOLDS) -> DataFrame:
-    """Median, Mean and Scale per (Fold, Feature), each fitted on the rows outside that fold."""
+def fold_preprocessing_stats(
+    train: DataFrame, features: Sequence[str], folds: int | Column = N_FOLDS, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Median, Mean and Scale per (group, Fold, Feature), each fitted on the group's rows outside that fold."""
     fit_rows, _ = fold_rows(train, folds)
-    stats = fit_preprocessing(fit_rows, features, ["_cv"])
-    return materialize(stats).select(F.col("_cv").alias(CV_FOLD), "Feature", "Median", "Mean", "Scale")
+    stats = fit_preprocessing(fit_rows, features, [*group_cols, "_cv"])
+    return materialize(stats).select(*group_cols, F.col("_cv").alias(CV_FOLD), "Feature", "Median", "Mean", "Scale")
 
 
 def cv_neighbours(
@@ -52,22 +55,24 @@ def cv_neighbours(
     stats: DataFrame | None = None,
     spec: ReadingSpec = BATTERY,
     label: str = RUL,
-    folds: int = N_FOLDS,
+    folds: int | Column = N_FOLDS,
     only_folds: Sequence[int] | None = None,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """For every validation row of every fold (or of ``only_folds``): its ``max_k`` nearest
-    fitting rows per metric, after that fold's own median fill and scaling."""
-    feats = list(features)
-    keyed = train.select(spec.unit, F.col(spec.cycle).alias(RAW_CYCLE), *feats, label, CV_FOLD)
+    fitting rows per metric, after that fold's own median fill and scaling. With ``group_cols``, rows
+    meet only within their group; ``folds`` may then be an expression over these columns."""
+    feats, groups = list(features), list(group_cols)
+    keyed = train.select(*groups, spec.unit, F.col(spec.cycle).alias(RAW_CYCLE), *feats, label, CV_FOLD)
     fit_rows, val_rows = fold_rows(keyed, folds)
     if only_folds is not None:
         wanted = F.col("_cv").isin(*[int(f) for f in only_folds])
         fit_rows, val_rows = fit_rows.where(wanted), val_rows.where(wanted)
     if stats is None:
-        stats = fold_preprocessing_stats(keyed, feats, folds)
+        stats = fold_preprocessing_stats(keyed, feats, folds, groups)
     st = stats.withColumnRenamed(CV_FOLD, "_cv")
-    fit_scaled = apply_preprocessing(fit_rows, st, feats, ["_cv"])
-    val_scaled = apply_preprocessing(val_rows, st, feats, ["_cv"]).withColumnRenamed(label, "_actual")
+    fit_scaled = apply_preprocessing(fit_rows, st, feats, [*groups, "_cv"])
+    val_scaled = apply_preprocessing(val_rows, st, feats, [*groups, "_cv"]).withColumnRenamed(label, "_actual")
     return nearest_neighbours(
         val_scaled,
         fit_scaled,
@@ -77,12 +82,16 @@ def cv_neighbours(
         train_key=[spec.unit, RAW_CYCLE],
         label=label,
         metrics=metrics,
-        part_cols=["_cv"],
+        part_cols=[*groups, "_cv"],
     )
 
 
 def score_candidates(
-    nb: DataFrame, grid: DataFrame, folds: int = N_FOLDS, extra_keys: Sequence[str] = ()
+    nb: DataFrame,
+    grid: DataFrame,
+    folds: int | Column = N_FOLDS,
+    extra_keys: Sequence[str] = (),
+    spec: ReadingSpec = BATTERY,
 ) -> DataFrame:
     """RMSE per (grid_index, Fold) from the fold neighbour rankings.
 
@@ -92,7 +101,7 @@ def score_candidates(
     """
     ek = list(extra_keys)
     # The same keys as the neighbour ranking's window, so its partitioning is reused.
-    key = [*ek, "_cv", BATTERY.unit, RAW_CYCLE, "_actual", "metric"]
+    key = [*ek, "_cv", spec.unit, RAW_CYCLE, "_actual", "metric"]
     upto = Window.partitionBy(*key).orderBy("Neighbour_Rank").rowsBetween(Window.unboundedPreceding, 0)
     y = F.col("Neighbour_Label").cast("double")
     d = F.col("Distance")
@@ -104,8 +113,8 @@ def score_candidates(
         F.sum(F.when(d > 0, y / d).otherwise(0.0)).over(upto).alias("_swy"),
         F.sum(F.when(d > 0, 1.0 / d).otherwise(0.0)).over(upto).alias("_sw"),
     )
-    # The search grid is a small fixed table of candidates.
-    cand = F.broadcast(
+    # The search grid is a small fixed table of candidates, unless every group has its own.
+    cand = (F.broadcast if isinstance(folds, int) else lambda own: own)(
         grid.select(*[F.col(k).alias(f"_g{k}") for k in ek], "grid_index", F.col("metric").alias("_gm"), "n_neighbors", "weights")
     )
     cond = (F.col("metric") == F.col("_gm")) & (F.col("Neighbour_Rank") == F.col("n_neighbors"))
