@@ -1,16 +1,11 @@
 """Exact k-nearest-neighbour search and regression on Spark.
 
-The search is a blocked nested-loop kNN join (Zhang, Li and Jestes, EDBT 2012): query rows are
-hashed into A blocks and training rows into B blocks, each query row is copied to the B cells of
-its block row and each training row to the A cells of its block column, and every (A, B) cell
-runs one Arrow-batched NumPy kernel that returns only its local top-k per query. A per-query
-window over the at most B * k candidates then keeps the global top-k. Memory per task is bounded
-by the cell size, no side is broadcast or collected, and only k rows per query and cell leave
-the kernel. Optional partition columns (such as a cross-validation fold) restrict pairs to
-rows of the same partition.
-
-With a single training block the merge is skipped: each query then meets all its training rows
-in one cell and the kernel's local ranks are the global ones.
+Query and training rows meet in cells of bounded size, and every cell runs one Arrow-batched NumPy
+kernel that returns only its local top-k per query. Training rows that fit in one cell are sent to every
+block of queries, and the kernel's local ranks are the global ones. More of them are gathered in balls
+around centres, and queries visit only the balls that can hold a neighbour (``knn_blocks``); a per-query
+window over the local winners then keeps the global top-k. No side is broadcast or collected. Optional
+partition columns (such as a cross-validation fold) restrict pairs to rows of the same partition.
 
 Distances are summed feature by feature in a fixed order, never expanded into dot products,
 so exact duplicates are at distance exactly 0 and ties are stable. Ties in distance go to the
@@ -30,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cyclelife.operators.knn_blocks import search_in_balls
+
 # The cell kernel and its helpers travel with the task, so Python workers need not be able to
 # import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +35,8 @@ METRICS = ("euclidean", "manhattan")
 # Target cell shape: queries per block and training rows per block.
 QUERY_BLOCK_ROWS = 2048
 TRAIN_BLOCK_ROWS = 16384
+# Centres that training rows are gathered around, for each block's worth of them: small balls are skipped more often.
+CENTRES_PER_BLOCK = 8
 # Distance matrix elements computed at once inside a cell.
 CHUNK_ELEMENTS = 4_000_000
 
@@ -150,8 +149,8 @@ def nearest_neighbours(
     Returns ``part_cols``, ``query_key``, ``metric``, ``Neighbour_Rank`` (1..k), the training
     key as ``Neighbour_<col>``, ``Distance`` and the neighbour's ``label`` as ``Neighbour_Label``.
     A query with fewer than k training rows in its partition gets as many as there are.
-    ``blocks`` fixes (A, B); by default they follow the row counts so a cell holds about
-    2048 x 16384 pairs and there are enough cells to keep every core busy.
+    ``blocks`` fixes the number of blocks of queries and of training rows; by default they follow the row
+    counts so a cell holds about 2048 x 16384 pairs and there are enough cells to keep every core busy.
     """
     part_cols, query_key, train_key = list(part_cols), list(query_key), list(train_key)
     features = list(features)
@@ -169,36 +168,40 @@ def nearest_neighbours(
         a = min(a, max(1, nq))
     else:
         a, b = blocks
-    qk = [F.col(c) for c in query_key]
-    tk = [F.col(c) for c in train_key]
     # Fresh aliases keep the two sides distinct when both derive from one table.
-    q_rep = queries.select(
-        *[F.col(c).alias(c) for c in part_cols + query_key],
+    queries = queries.select(*[F.col(c).alias(c) for c in part_cols + query_key], *[F.col(f).cast("double").alias(f) for f in features])
+    train = train.select(
+        *[F.col(c).alias(c) for c in part_cols + train_key], F.col(label).alias("_label"),
         *[F.col(f).cast("double").alias(f) for f in features],
-        F.pmod(F.xxhash64(*qk), F.lit(a)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("_tb"),
-    )
-    t_rep = train.select(
-        *[F.col(c).alias(c) for c in part_cols + train_key],
-        F.col(label).alias("_label"),
-        *[F.col(f).cast("double").alias(f) for f in features],
-        F.pmod(F.xxhash64(*tk), F.lit(b)).cast("int").alias("_tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("_qb"),
     )
     q_types = dict(queries.select(*part_cols, *query_key).dtypes)
-    t_types = dict(train.select(*train_key, label).dtypes)
+    t_types = dict(train.dtypes)
     fields = [T.StructField(c, _spark_type(q_types[c])) for c in part_cols + query_key]
     fields.append(T.StructField("metric", T.StringType()))
     fields += [T.StructField(f"_t_{c}", _spark_type(t_types[c])) for c in train_key]
     fields.append(T.StructField("Distance", T.DoubleType()))
-    fields.append(T.StructField("_label", _spark_type(t_types[label])))
+    fields.append(T.StructField("_label", _spark_type(t_types["_label"])))
     fields.append(T.StructField("_local_rank", T.LongType()))
     schema = T.StructType(fields)
     kernel = _kernel_factory(
         part_cols, query_key, train_key, features, "_label", k, metrics, schema.fieldNames()
     )
-    cell = [*part_cols, "_qb", "_tb"]
-    candidates = q_rep.groupBy(*cell).cogroup(t_rep.groupBy(*cell)).applyInPandas(kernel, schema)
+
+    def compare(asked: DataFrame, rows: DataFrame, cell: list[str]) -> DataFrame:
+        return asked.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInPandas(kernel, schema)
+
+    if b == 1:
+        qb = F.pmod(F.xxhash64(*query_key), F.lit(a)).cast("int")
+        candidates = compare(
+            queries.withColumn("_qb", qb),
+            train.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(a - 1)))),
+            [*part_cols, "_qb"],
+        )
+    else:
+        rows_per_cell = (QUERY_BLOCK_ROWS, TRAIN_BLOCK_ROWS)
+        candidates = search_in_balls(
+            queries, train, features, k, query_key, train_key, metrics, part_cols, b * CENTRES_PER_BLOCK, rows_per_cell, compare
+        )
     if b == 1:
         # One training block: every query meets all its training rows in a single cell, whose
         # local ranks are already the global ones, so no merge shuffle is needed.

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cyclelife.operators import knn
 from cyclelife.operators.knn import nearest_neighbours, predict_from_neighbours, top_k_indices
 
 TRAIN = [(1, 0.0, 0.0, 10.0), (2, 3.0, 0.0, 20.0), (3, 2.0, 2.0, 40.0), (4, 0.0, 5.0, 80.0), (5, 0.0, 0.0, 30.0)]
@@ -80,3 +81,34 @@ def test_partition_columns_keep_pairs_apart(spark):
     nb = nearest_neighbours(queries, train, ["x"], 5, ["qid"], ["id"], "y", part_cols=["part"], blocks=(2, 2))
     got = sorted((r["qid"], r["Neighbour_id"]) for r in nb.collect())
     assert got == [(10, 1), (10, 2), (20, 3)]
+
+
+def test_distant_blocks_are_skipped(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    middles = rng.normal(0, 50, size=(12, 4))
+    points = np.concatenate([m + rng.normal(0, 1, size=(60, 4)) for m in middles])
+    train = spark.createDataFrame([(i, *map(float, p), i % 7) for i, p in enumerate(points)], "id long, a double, b double, c double, d double, y long")
+    asked = points[::9] + rng.normal(0, 0.5, size=points[::9].shape)
+    queries = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(asked)], "qid long, a double, b double, c double, d double")
+    visits = []
+    search = knn.search_in_balls
+
+    def counted(*args):
+        *rest, compare = args
+
+        def seen(asked_rows, rows, cell):
+            visits.append((asked_rows.count(), rows.select("_ball").distinct().count()))
+            return compare(asked_rows, rows, cell)
+
+        return search(*rest, seen)
+
+    monkeypatch.setattr(knn, "search_in_balls", counted)
+    found = nearest_neighbours(queries, train, list("abcd"), 5, ["qid"], ["id"], "y", ["manhattan", "euclidean"], blocks=(1, 4)).collect()
+    balls = visits[0][1]
+    assert balls > 8 and sum(v for v, _ in visits) < 0.4 * balls * len(asked)
+    near = {}
+    for r in sorted(found, key=lambda r: r["Neighbour_Rank"]):
+        near.setdefault((r["qid"], r["metric"]), []).append(r["Neighbour_id"])
+    for i, q in enumerate(asked):
+        for metric, d in (("manhattan", np.abs(points - q).sum(1)), ("euclidean", np.sqrt(((points - q) ** 2).sum(1)))):
+            assert near[i, metric] == np.argsort(d, kind="stable")[:5].tolist()
