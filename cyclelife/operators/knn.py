@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cyclelife.operators.knn_blocks import search_in_balls
+from cyclelife.operators.knn_blocks import base, distances, distances_without_each, search_in_balls, without
 
 # The cell kernel and its helpers travel with the task, so Python workers need not be able to
 # import this package.
@@ -41,17 +41,15 @@ CENTRES_PER_BLOCK = 8
 CHUNK_ELEMENTS = 4_000_000
 
 
-def _distances(q: np.ndarray, t: np.ndarray, metric: str) -> np.ndarray:
-    d = np.zeros((q.shape[0], t.shape[0]), dtype=np.float64)
-    for j in range(q.shape[1]):
-        diff = q[:, j, None] - t[None, :, j]
-        if metric == "manhattan":
-            d += np.abs(diff)
-        else:
-            d += diff * diff
-    if metric == "euclidean":
-        np.sqrt(d, out=d)
-    return d
+def _distances(q: np.ndarray, t: np.ndarray, metrics: Sequence[str], features: Sequence[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """Each metric's distances; those without one feature share their sums if all are wanted."""
+    for metric in METRICS:
+        every = {without(metric, f) for f in features}
+        if every <= set(metrics):
+            yield from distances_without_each(q, t, metric, features)
+            metrics = [m for m in metrics if m not in every]
+    for metric in metrics:
+        yield metric, distances(q, t, metric, features)
 
 
 def top_k_indices(d: np.ndarray, k: int) -> np.ndarray:
@@ -99,11 +97,10 @@ def _kernel_factory(
         tx = lt[features].to_numpy(dtype=np.float64)
         ty = lt[label].to_numpy()
         qx = lq[features].to_numpy(dtype=np.float64)
-        step = max(1, CHUNK_ELEMENTS // max(1, len(lt)))
+        step = max(1, CHUNK_ELEMENTS // max(1, len(lt) * (len(features) if len(metrics) > len(METRICS) else 1)))
         frames = []
-        for metric in metrics:
-            for s in range(0, len(lq), step):
-                d = _distances(qx[s : s + step], tx, metric)
+        for s in range(0, len(lq), step):
+            for metric, d in _distances(qx[s : s + step], tx, metrics, features):
                 idx = top_k_indices(d, k)
                 kk = idx.shape[1]
                 rows = np.repeat(np.arange(s, s + d.shape[0]), kk)
@@ -149,6 +146,7 @@ def nearest_neighbours(
     Returns ``part_cols``, ``query_key``, ``metric``, ``Neighbour_Rank`` (1..k), the training
     key as ``Neighbour_<col>``, ``Distance`` and the neighbour's ``label`` as ``Neighbour_Label``.
     A query with fewer than k training rows in its partition gets as many as there are.
+    Besides ``METRICS``, ``metrics`` may name distances with one feature left out (``knn_blocks.without``).
     ``blocks`` fixes the number of blocks of queries and of training rows; by default they follow the row
     counts so a cell holds about 2048 x 16384 pairs and there are enough cells to keep every core busy.
     """
@@ -156,7 +154,7 @@ def nearest_neighbours(
     features = list(features)
     metrics = tuple(metrics)
     for m in metrics:
-        if m not in METRICS:
+        if base(m) not in METRICS or m not in METRICS and m not in {without(base(m), f) for f in features}:
             raise ValueError(f"unknown metric {m!r}; use one of {METRICS}")
     if blocks is None:
         spark = queries.sparkSession

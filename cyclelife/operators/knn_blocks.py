@@ -10,7 +10,7 @@ centre travel together, so a ball is sent only to groups that need it.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,12 +26,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MOST_CENTRES = 1024
 
 
-def _far(points: np.ndarray, centres: np.ndarray, metric: str) -> np.ndarray:
-    d = np.zeros((len(points), len(centres)))
-    for j in range(points.shape[1]):
-        part = np.abs(points[:, j, None] - centres[None, :, j])
-        d += part if metric == "manhattan" else part * part
-    return d if metric == "manhattan" else np.sqrt(d)
+def without(metric: str, feature: str) -> str:
+    """The name of ``metric`` with one feature left out of the distance."""
+    return f"{metric}/{feature}"
+
+
+def base(metric: str) -> str:
+    return metric.partition("/")[0]
+
+
+def _part(q: np.ndarray, t: np.ndarray, j: int, metric: str) -> np.ndarray:
+    diff = q[:, j, None] - t[None, :, j]
+    return np.abs(diff) if base(metric) == "manhattan" else diff * diff
+
+
+def distances(q: np.ndarray, t: np.ndarray, metric: str, features: Sequence[str]) -> np.ndarray:
+    """All distances between rows of ``q`` and ``t``, summed feature by feature."""
+    d = np.zeros((len(q), len(t)))
+    for j, feature in enumerate(features):
+        if metric != without(base(metric), feature):
+            d += _part(q, t, j, metric)
+    return np.sqrt(d) if base(metric) == "euclidean" else d
+
+
+def distances_without_each(q: np.ndarray, t: np.ndarray, metric: str, features: Sequence[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """The distances without each feature in turn, from sums over the features before and after it."""
+    after = [np.zeros((len(q), len(t)))]
+    for j in range(len(features) - 1, 0, -1):
+        after.append(after[-1] + _part(q, t, j, metric))
+    before = np.zeros((len(q), len(t)))
+    for j, feature in enumerate(features):
+        d = before + after.pop()
+        yield without(metric, feature), np.sqrt(d) if metric == "euclidean" else d
+        before += _part(q, t, j, metric)
 
 
 def pick_centres(train: DataFrame, features: Sequence[str], key: Sequence[str], count: int) -> np.ndarray:
@@ -46,7 +73,7 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray, metrics: Sequen
     @F.pandas_udf("ball int, away array<double>")
     def place(x: pd.Series) -> pd.DataFrame:
         points = np.stack(x.to_numpy())
-        far = [_far(points, centres, m) for m in metrics]
+        far = [distances(points, centres, m, features) for m in metrics]
         ball = far[0].argmin(axis=1)
         away = np.stack([f[np.arange(len(ball)), ball] for f in far], axis=1)
         return pd.DataFrame({"ball": ball, "away": list(away)})
@@ -70,7 +97,7 @@ def balls_in_reach(features: Sequence[str], centres: np.ndarray, radius: dict[in
         for i, metric in enumerate(metrics):
             # Rounding must not hide a row that lies exactly at the limit.
             slack = 1e-9 * (1 + radii[:, i])
-            near |= _far(points, centres[balls], metric) - radii[:, i] - slack <= limits[:, i, None]
+            near |= distances(points, centres[balls], metric, features) - radii[:, i] - slack <= limits[:, i, None]
         near &= balls[None, :] != home.to_numpy()[:, None]
         return pd.Series([balls[row].tolist() for row in near])
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclelife.session import materialize
 from cyclelife.spec import N_FOLDS, SEED, TEST_SHARE
 
 _HASH = "_h"
@@ -48,6 +49,22 @@ def seeded_rank(df: DataFrame, keys: Sequence[str], seed: int = SEED, group_cols
     )
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of ``column`` with their 0-based ``_number`` in ascending order.
+
+    Each task numbers one range of values, so none sees all of them.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().repartitionByRange(column)
+    dealt = materialize(values.withColumn("_range", F.spark_partition_id()))
+    # One row for each range.
+    sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column))
+    return dealt.join(F.broadcast(sizes.select("_range", before.alias("_before"))), "_range").select(
+        column, (F.col("_before") + place - 1).alias("_number")
+    )
+
+
 def test_size(n, share: float = TEST_SHARE):
     """ceil(share * n) as a column expression."""
     return F.ceil(F.lit(float(share)) * n).cast("bigint")
