@@ -101,8 +101,8 @@ def copies(docs: DataFrame) -> DataFrame:
     # One text is equal to all others of its group if it is the smallest and the largest.
     same = (
         maybe_among(docs.select("doc_id", "text"), hits)
-        .select("doc_id", normalised().alias("content"))
-        .join(hits.distinct(), "doc_id")
+        .select("doc_id", normalised().alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))
+        .join(hits.distinct(), ["doc_id", "digest"])
         .groupBy("digest").agg((F.min("content") == F.max("content")).alias("same"))
     )
     checked = groups.join(written(same, "digest-checks"), "digest", "left").select(

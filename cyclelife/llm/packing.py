@@ -29,10 +29,11 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @dataclass(frozen=True)
 class Limits:
-    """The room of one sequence. ``waiting``: pieces that a task holds while it packs."""
+    """The room of one sequence. ``waiting``: pieces that a task holds while it packs, or more if they are
+    too short to fill a few sequences. By default only tokens limit the segments."""
 
     tokens: int = 1024
-    segments: int = 64
+    segments: int = 1024
     loss_tokens: int = 1024
     waiting: int = 256
 
@@ -87,6 +88,7 @@ class Packer:
     def __init__(self, limits: Limits, first_id: int):
         self.limits, self.next_id = limits, first_id
         self.pieces: list[tuple] = []
+        self.held = 0
         self.demand = np.empty((0, 3))
         self.rows: list[tuple] = []
 
@@ -103,8 +105,9 @@ class Packer:
             at += size
         if at < len(ids):
             self.pieces.append((doc, ids[at:], at, prompt, len(ids)))
-        if len(self.pieces) >= self.limits.waiting:
-            self._pack(self.limits.waiting // 2)
+            self.held += len(ids) - at
+        if len(self.pieces) >= self.limits.waiting and self.held >= 4 * self.limits.tokens:
+            self._pack(len(self.pieces) // 2)
 
     def _emit(self, placed: list[tuple]) -> None:
         offset = 0
@@ -144,14 +147,15 @@ class Packer:
                 else:
                     pieces[i] = (doc, ids[size:], start + size, prompt, total)
                     need[i] = (len(ids) - size, 1, self._loss(pieces[i]))
-            if room[0] and not n_live:
+            if room[0]:
                 self._emit_by_powers(placed)
             else:
                 self._emit(placed)
         self.pieces = [p for p, alive in zip(pieces, live, strict=True) if alive]
+        self.held = sum(len(p[1]) for p in self.pieces)
 
     def _emit_by_powers(self, placed: list[tuple]) -> None:
-        """The last sequence, not full: cut it at powers of two, which need no padding."""
+        """A sequence that is not full: cut it at powers of two, which need no padding."""
         left = sum(len(p[1]) for p in placed)
         while left:
             size = 1 << (left.bit_length() - 1)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,24 @@ WORD = r"[^\x20\x09-\x0D]+"
 _made: list[list[str]] = []
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are written inside, and only these, once all is done."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        made = _made.pop()
+    for path in made:
+        remove(spark, path)
+
+
 def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Write what ``build`` returns, then remove the tables that it wrote on the way.
 
@@ -37,10 +56,8 @@ def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         finally:
             if _made and _made[-1] is made:
                 _made.pop()
-        spark = result.sparkSession
         for path in made:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove(result.sparkSession, path)
         return result
 
     return run

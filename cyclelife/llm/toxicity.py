@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelife.llm.tables import text_or_empty
@@ -186,13 +186,27 @@ def _scale(found: list[tuple[float, int]]) -> float:
     return cut * 3 / 7
 
 
-def _scored(docs: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+def _density(lexicon: Lexicon) -> Column:
     def density(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
         for batch in batches:
             yield pd.Series([hits_by_length(t, automaton) for t in batch], dtype=float)
 
-    return docs.select(*columns, F.pandas_udf(density, "double")(text_or_empty()).alias("density"))
+    return F.pandas_udf(density, "double")(text_or_empty())
+
+
+def _scored(docs: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+    return docs.select(*columns, _density(lexicon).alias("density"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, learned from the labelled texts not held out.
+
+    Each row is judged on its own text, so repeated and missing ids do no harm.
+    """
+    lexicon = learn_lexicon(training_sample(docs, labels))
+    x = _density(lexicon)
+    return docs.where(x / (x + lexicon.scale) < threshold)
 
 
 def score(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:
