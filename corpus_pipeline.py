@@ -1,35 +1,53 @@
 """Prepare a corpus for training: filter, deduplicate, mix and pack it, stage by stage.
 
-Each stage takes (spark, docs, sf_dir) and returns a DataFrame. ``run`` writes every result to the
-shared work folder and reads it again as the next stage's input.
+Each stage takes (spark, docs, sf_dir) and returns a DataFrame. ``run`` writes every result and reads it
+again as the next stage's input. Stages decide on rows, not on ids: rows may repeat an id or have none. NULL
+and empty texts count as equal, and an empty table passes through all stages.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelife.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
-from cyclelife.llm.tables import load, without, written
+from cyclelife.llm.tables import load, new_folder, remove, scratch, written
+
+#: A row's own number while a stage decides on it.
+ROW = "_row_number"
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, grouped) -> DataFrame:
+    """Of each group of rows, the one with the smallest id; a row without an id stays only if all lack one.
+
+    ``grouped`` takes rows with a number of their own as doc_id and returns doc_id and ``group``.
+    """
+    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    found = written(grouped(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "group"), "groups")
+    several = found.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
+    members = written(found.join(several, "group").join(rows.select(ROW, "doc_id"), ROW), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = members.groupBy("group").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    dropped = written(members.select(ROW).join(kept, ROW, "left_anti"), "dropped-rows")
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon, learned from the labelled ones, doesn't reject."""
-    scores = toxicity.toxicity(docs, load(spark, sf_dir, "labels"))
-    return without(docs, scores.where("predicted = 1").distinct())
+    return toxicity.without_toxic(docs, load(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the one with the smallest id."""
-    return without(docs, exact_dedup.copies(docs).where("not kept").distinct())
+    return one_of_each(spark, docs, lambda rows: exact_dedup.copies(rows).withColumnRenamed("keep_id", "group"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, the one with the smallest id."""
-    groups = jaccard_join.similar_groups(docs)
-    return without(docs, groups.where("doc_id != component_id").distinct())
+    return one_of_each(spark, docs, lambda rows: jaccard_join.similar_groups(rows).withColumnRenamed("component_id", "group"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +69,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table of ``sf_dir``."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), "stage")
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """The complete table among those that runs have begun under ``folder``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the documents table of ``sf_dir``.
+
+    With a ``work_dir`` on shared storage, the stages' tables stay there, and a run after a stop goes on from
+    the last finished one. Without it, only the last stage's table is kept.
+    """
+    docs, root, before = load(spark, sf_dir, "documents"), work_dir or new_folder(spark, "pipeline"), None
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{root}/{number}-{name.replace(' ', '-')}"
+        path = finished(spark, folder) if work_dir else None
+        if path is None:
+            path = f"{folder}/{uuid.uuid4().hex[:12]}"
+            with scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+            if before and not work_dir:
+                remove(spark, before)
+        before, docs = path, spark.read.parquet(path)
     return docs
