@@ -192,10 +192,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
         "x", F.explode(F.expr("slice(m, i + 2, size(m))")).alias("y")
     ).where(_enough_left(percent))
     large = members.where(F.col("members") > SMALL_GROUP)
-    # A group's leaders are its first member, often the original of all others, and a random one, so
-    # that a document meets other ones in each of its groups.
+    # A group's leaders are its first member, often the original of all others, and the first in a random
+    # order. The order is the same for all groups, so that a family in many of them meets few leaders.
     leaders = large.groupBy("key").agg(
-        F.array(F.min("y"), F.min_by("y", F.xxhash64("key", "y.doc_id"))).alias("leaders")
+        F.array(F.min("y"), F.min_by("y", F.xxhash64("y.doc_id"))).alias("leaders")
     )
     met = large.join(leaders, "key").select(F.explode("leaders").alias("x"), "y")
     pairs = _pairs(small.unionByName(met), percent)
