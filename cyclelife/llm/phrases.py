@@ -6,9 +6,9 @@ shard is a candidate (the partition algorithm of Savasere, Omiecinski and Navath
 pass counts all candidates in all texts exactly.
 
 Within the shards, words come first, then pairs of candidate words, then longer phrases made of
-candidate pairs. Shards are mined on 64-bit hashes. Candidates are passed on to the next step as a bitmap
-of fixed size: a phrase that shares a bit with a candidate is counted too, which costs time but changes
-nothing.
+candidate pairs. Shards are mined on hashes, and candidates are passed on to the next step as a bitmap of
+fixed size. A phrase that shares a hash or a bit with a candidate is counted too, which costs time but
+changes nothing.
 """
 
 from __future__ import annotations
@@ -101,19 +101,20 @@ def _local_candidates(texts: DataFrame, known: list[np.ndarray], support: int) -
 
     def local(lang: str, words: list[bytes], starts: int) -> pd.DataFrame:
         new = phrase_keys(words, lang, shared.value)[len(shared.value) :]
-        keys = np.concatenate([keys[:starts][able[:starts]] for keys, able in new])
+        # Half of each hash is enough to find candidates and halves what is shuffled.
+        keys = np.concatenate([keys[:starts][able[:starts]].astype(np.uint32) for keys, able in new])
         keys, counts = np.unique(keys, return_counts=True)
-        return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
+        return pd.DataFrame({"key": keys.view(np.int32), "n": counts})
 
-    counted = texts.mapInPandas(lambda batches: _by_language(batches, local), "key long, n long")
+    counted = texts.mapInPandas(lambda batches: _by_language(batches, local), "key int, n long")
     shard = F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard")
     least = -(-support // SHARDS)
     local_counts = counted.select(shard, "key", "n").groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     # In every other shard a phrase occurs less than ``least`` times, which may rule it out as well.
     most = F.sum("n") + (SHARDS - F.count("n")) * (least - 1)
     frequent = local_counts.groupBy("key").agg(most.alias("most")).where(F.col("most") >= support)
-    bits = frequent.groupBy(F.expr(f"(key & {SLOTS - 1}L) >> 6").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(key & 63L as int)))").alias("bits")
+    bits = frequent.groupBy(F.expr(f"(key & {SLOTS - 1}) >> 6").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, key & 63))").alias("bits")
     )
     # At most SLOTS / 64 rows.
     found = bits.toArrow()
