@@ -127,6 +127,32 @@ def approx_distinct_units(readings: DataFrame, spec: ReadingSpec = BATTERY, rsd:
     return readings.agg(F.approx_count_distinct(spec.unit, rsd).cast("bigint").alias("Batteries_Approx"))
 
 
+def readings_audit(readings: DataFrame, spec: ReadingSpec = BATTERY) -> DataFrame:
+    """Per unit: rows, repeated rows, missing cells, and cycles that are skipped, conflicting or at zero capacity.
+
+    Equal rows are counted first and cycles next, so a unit with a large share of all rows is spread over
+    many tasks. Rows without a unit form one row of their own.
+    """
+    rows = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    missing = sum((F.col(c).isNull().cast("bigint") for c in readings.columns), F.lit(0).cast("bigint"))
+    capacity = F.col(spec.capacity)
+    cycles = rows.groupBy(spec.unit, spec.cycle).agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_different"), F.sum(missing * F.col("_n")).alias("_missing"),
+        F.coalesce(F.min(capacity) < F.max(capacity), F.lit(False)).alias("_conflict"), (F.count_if(capacity == 0) > 0).alias("_zero"),
+    )
+    known = F.col(spec.cycle).isNotNull()
+    found = F.count(spec.cycle)
+    return cycles.groupBy(spec.unit).agg(
+        F.sum("_rows").alias("Rows"),
+        (F.sum("_rows") - F.sum("_different")).alias("Repeated_Rows"),
+        F.sum("_missing").alias("Missing_Cells"),
+        found.alias("Cycles"),
+        F.coalesce(F.max(spec.cycle) - F.min(spec.cycle) + 1 - found, F.lit(0)).alias("Skipped_Cycles"),
+        F.count_if(known & F.col("_conflict")).alias("Conflicting_Cycles"),
+        F.count_if(known & F.col("_zero")).alias("Zero_Capacity_Cycles"),
+    )
+
+
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows ordered by every column ascending, NULLs first (a total order).
 

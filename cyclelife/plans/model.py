@@ -3,7 +3,7 @@ the tuned model and the scoring of in-service cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclelife.operators import cycles as cyc
@@ -12,6 +12,7 @@ from cyclelife.operators import model as mdl
 from cyclelife.operators import prepare as prep
 from cyclelife.operators import tuning as tun
 from cyclelife.operators.split import split_and_fold
+from cyclelife.operators.trees import fit_trees
 from cyclelife.session import materialize, new_work_dir
 from cyclelife.sources.stage import write_stage
 from cyclelife.sources.tables import field_readings, lab_readings, load_table
@@ -237,6 +238,34 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+def compare_regressors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tuned kNN model beside a random forest and boosted trees, on the same training and test rows.
+
+    Every model's test predictions and the best model are written under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "comparison")
+    split, _, _, _, knn = _tuned(spark, tables_dir)
+    train, test = split.where(~F.col("Is_Test")), split.where(F.col("Is_Test"))
+    trees = fit_trees(train, FEATURES, RUL)
+    guesses = {"knn": mdl.transform(knn, test)} | {
+        name: fitted.transform(test).select(*KEYS, "Predicted_RUL") for name, fitted in trees.items()
+    }
+    for name, guess in guesses.items():
+        write_stage(ev.residuals(test, guess, KEYS, RUL), f"{out_dir}/predictions/Model={name}")
+    found = ev.grouped_metrics(spark.read.parquet(f"{out_dir}/predictions"), ["Model"])
+    # One row for each model.
+    results = materialize(found.withColumn("Rank", F.rank().over(Window.orderBy("RMSE")).cast("bigint")))
+    best = results.orderBy("Rank", "Model").first()
+    if best is not None:
+        if best["Model"] == "knn":
+            mdl.save(knn, f"{out_dir}/model/knn")
+        else:
+            trees[best["Model"]].save(f"{out_dir}/model/{best['Model']}")
+    return results.select(
+        "Model", F.lit(train.count()).cast("bigint").alias("Train_Size"), F.col("Rows").alias("Test_Size"), "MAE", "RMSE", "R2", "Rank"
+    )
+
+
 def score_field_readings(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score in-service cells with the saved tuned model (training first when none is given)."""
     if model_dir is None:

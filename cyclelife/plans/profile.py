@@ -45,6 +45,11 @@ def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_distinct_units(lab_readings(spark, tables_dir))
 
 
+def readings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per battery, what is wrong with its logged readings, to look at before training."""
+    return ops.readings_audit(lab_readings(spark, tables_dir))
+
+
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten raw readings in a total order."""
     return ops.preview_rows(lab_readings(spark, tables_dir), 10)
@@ -145,3 +150,26 @@ SELECT CAST(p.Position AS BIGINT) AS Position, p."Column", p.Type, p.n AS Rows,
 FROM prof p LEFT JOIN descr d ON p."Column" = d."Column"
 ORDER BY p.Position"""
 )
+
+# Counts of faulty readings per battery; readings without a battery form one group.
+READINGS_AUDIT_SQL = (
+    _CLEAN
+    + """,
+cycles AS (
+  SELECT Battery_ID, Cycle_Number, min(Capacity_Ah) < max(Capacity_Ah) AS conflict, bool_or(Capacity_Ah = 0) AS zero
+  FROM clean WHERE Cycle_Number IS NOT NULL GROUP BY ALL),
+per_cycle AS (
+  SELECT Battery_ID, count(*) AS n, max(Cycle_Number) - min(Cycle_Number) + 1 - count(*) AS skipped,
+         count(*) FILTER (conflict) AS conflicts, count(*) FILTER (zero) AS zeros
+  FROM cycles GROUP BY Battery_ID),
+different AS (SELECT Battery_ID, count(*) AS n FROM (SELECT DISTINCT * FROM clean) GROUP BY Battery_ID),
+per_row AS (
+  SELECT Battery_ID, count(*) AS n,
+         sum((Battery_ID IS NULL)::INT + (Cycle_Number IS NULL)::INT + (Time_Seconds IS NULL)::INT + (Voltage_V IS NULL)::INT
+             + (Current_A IS NULL)::INT + (Temperature_C IS NULL)::INT + (Capacity_Ah IS NULL)::INT + (Received_At IS NULL)::INT) AS missing
+  FROM clean GROUP BY Battery_ID)
+SELECT r.Battery_ID, r.n AS "Rows", r.n - d.n AS Repeated_Rows, r.missing::BIGINT AS Missing_Cells, coalesce(c.n, 0) AS Cycles,
+       coalesce(skipped, 0) AS Skipped_Cycles, coalesce(conflicts, 0) AS Conflicting_Cycles, coalesce(zeros, 0) AS Zero_Capacity_Cycles
+FROM per_row r JOIN different d ON r.Battery_ID IS NOT DISTINCT FROM d.Battery_ID
+LEFT JOIN per_cycle c ON r.Battery_ID IS NOT DISTINCT FROM c.Battery_ID"""
+)

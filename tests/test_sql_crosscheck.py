@@ -20,6 +20,7 @@ CASES = [
     (profile.column_profile, profile.COLUMN_PROFILE_SQL),
     (profile.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
     (profile.distinct_units, profile.DISTINCT_UNITS_SQL),
+    (profile.readings_audit, profile.READINGS_AUDIT_SQL),
     (profile.preview_rows, profile.PREVIEW_ROWS_SQL),
     (explore.degradation_summary, explore.DEGRADATION_SUMMARY_SQL),
     (explore.fleet_kpis, explore.FLEET_KPIS_SQL),
