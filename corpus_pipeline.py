@@ -16,8 +16,22 @@ from pyspark.sql import functions as F
 from cyclelife.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
 from cyclelife.llm.tables import load, new_folder, remove, scratch, written
 
-#: A row's own number while a stage decides on it.
-ROW = "_row_number"
+#: A row's own number while a stage decides on it: its id, or from ``NUMBERED`` on if others share the id.
+ROW, NUMBERED = "_row_number", 1 << 62
+
+
+def with_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, in the order of ids as far as these are present and unique.
+
+    The order counts: the smallest id among near copies is often that of their original.
+    """
+    number = F.monotonically_increasing_id() + F.lit(NUMBERED)
+    if docs.schema["doc_id"].dataType.simpleString() not in ("bigint", "int"):
+        return written(docs.withColumn(ROW, number), "numbered-rows")
+    shared = written(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"), "repeated-ids")
+    own = F.col("_rows").isNull() & (F.col("doc_id") < NUMBERED)
+    numbered = docs.join(shared, "doc_id", "left").withColumn(ROW, F.when(own, F.col("doc_id").cast("long")).otherwise(number))
+    return written(numbered.select(*docs.columns, ROW), "numbered-rows")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, grouped) -> DataFrame:
@@ -25,7 +39,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, grouped) -> DataFrame:
 
     ``grouped`` takes rows with a number of their own as doc_id and returns doc_id and ``group``.
     """
-    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    rows = with_numbers(docs)
     found = written(grouped(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "group"), "groups")
     several = found.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
     members = written(found.join(several, "group").join(rows.select(ROW, "doc_id"), ROW), "group-members")
