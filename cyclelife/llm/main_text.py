@@ -4,13 +4,15 @@ Each block of the page gets a density: its characters outside links for each tag
 share of its text that is in links. A block's score is the sum of its children's densities. The sparsest
 step from the block with the highest score up to below the body sets a threshold. In every block that
 reaches it, the part with the highest score is main text; sparse blocks and lists of links beside or
-inside it are not. Menus, adverts, forms and the like never count and are never taken.
+inside it are not. Menus, adverts, forms and the like never count and are never taken, unless such a
+name or form turns out to wrap the text of the whole page.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,21 +38,27 @@ INLINE = {
 }
 #: Elements that are never main text.
 DROPPED = RAW | {
-    "head", "nav", "footer", "aside", "form", "button", "select", "input", "menu", "dialog", "svg", "canvas",
-    "object", "embed", "audio", "video", "template", "map", "datalist", "fieldset",
+    "head", "nav", "footer", "aside", "button", "select", "input", "menu", "dialog", "svg", "canvas",
+    "object", "embed", "audio", "video", "template", "map", "datalist",
 }
+#: Elements that are no main text, though some pages are wrapped in one as a whole.
+FORMS = {"form", "fieldset"}
 DROPPED_ROLES = {
     "navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog",
     "form", "menu", "menubar", "toolbar", "status",
 }
 #: Words in a class or id that mark a part around the main text.
 DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|"
+    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|"
     r"consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"notification|pagination|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|"
     r"social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Names of reader comments; they can outweigh the text that they are about.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+#: A wrapper without <article> or <main> holds at least so many characters.
+WRAPPED_CHARS = 140
 #: What an opening block tag closes if it is still open.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -64,31 +72,66 @@ LINK_LIST = 3
 WALLS = {"table", "ul", "ol", "dl", "body", "html"}
 
 
+#: Why a part is dropped: for what it is, for its name or form, or as reader comments.
+ALWAYS, NAMED, COMMENTS = "always", "named", "comments"
+
+
 class Block:
-    """A block element: its parts in order, text runs and blocks, and its counts."""
+    """A block element: its parts in order, text runs and blocks, and its counts.
 
-    __slots__ = ("tag", "parent", "parts", "tags", "chars", "linked", "links", "dropped")
+    ``named`` tells that it is dropped for its name only, so that it may be a wrapper.
+    """
 
-    def __init__(self, tag: str, parent: Block | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    __slots__ = ("tag", "parent", "parts", "tags", "chars", "linked", "links", "dropped", "named")
+
+    def __init__(self, tag: str, parent: Block | None, dropped: str = ""):
+        self.tag, self.parent, self.dropped = tag, parent, bool(dropped)
+        self.named = dropped if dropped in (NAMED, COMMENTS) else ""
         self.parts: list = []
         self.tags, self.chars, self.linked, self.links = 1, 0, 0, 0
 
 
-def _dropped(tag: str, attributes: str, inside_article: bool) -> bool:
+def _dropped(tag: str, attributes: str, inside_article: bool) -> str:
+    """Why an element is dropped; empty if it is not."""
     if tag in DROPPED or (tag == "header" and not inside_article):
-        return True
-    if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return ALWAYS
+    reason = NAMED if tag in FORMS else ""
+    if not attributes or tag in ("html", "body", "main") or (tag == "article" and not inside_article):
+        return reason
     for name, a, b, c in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), a or b or c
-        if name in ("class", "id") and DROPPED_NAMES.search(value):
-            return True
-        if name == "role" and value.lower() in DROPPED_ROLES:
-            return True
         if name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
-            return True
-    return False
+            return ALWAYS
+        if name == "role" and value.lower() in DROPPED_ROLES:
+            if value.lower() != "form":
+                return ALWAYS
+            reason = reason or NAMED
+        if name in ("class", "id") and DROPPED_NAMES.search(value):
+            reason = COMMENTS if COMMENT_NAMES.search(value) else reason or NAMED
+    return reason
+
+
+def _closed_inline(html: str) -> set[int]:
+    """Where the inline elements start whose end tag comes before the end of their block."""
+    closed: set[int] = set()
+    stack: list[tuple[str, int]] = []
+    waiting: Counter[str] = Counter()
+    for m in MARKUP.finditer(html):
+        tag = (m[2] or m[5] or "").lower()
+        if not tag or tag in VOID:
+            continue
+        if (m[1] or m[4]) != "/":
+            stack.append((tag, m.start()))
+            waiting[tag] += 1
+        elif waiting[tag]:
+            while True:
+                last, start = stack.pop()
+                waiting[last] -= 1
+                if last == tag:
+                    break
+            if tag in INLINE:
+                closed.add(start)
+    return closed
 
 
 def parse(html: str) -> Block:
@@ -96,6 +139,8 @@ def parse(html: str) -> Block:
     root = at = Block("html", None)
     link = articles = 0
     skipped: list[str] = []  # open elements inside a dropped inline element
+    closed: set[int] | None = None
+    unclosed = False  # whether that element lacks its end tag
     end = 0
 
     def text(piece: str) -> None:
@@ -116,6 +161,8 @@ def parse(html: str) -> Block:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, end)
             end = close.end() if close else len(html)
             continue
+        if skipped and unclosed and tag not in INLINE:
+            skipped.clear()  # it ends where the next block starts or its own ends
         if skipped:
             if closing and tag in skipped:
                 while skipped.pop() != tag:
@@ -131,6 +178,8 @@ def parse(html: str) -> Block:
                 text(" ")
             elif not closing and attributes and _dropped(tag, attributes, articles > 0) and tag not in VOID:
                 skipped.append(tag)
+                closed = _closed_inline(html) if closed is None else closed
+                unclosed = m.start() not in closed
             continue
         if closing:
             node = at
@@ -160,6 +209,48 @@ def parse(html: str) -> Block:
             articles += tag == "article"
 
 
+def _keep_wrappers(root: Block) -> None:
+    """Take back parts that were dropped for their names but hold the text of the page.
+
+    Such a part has more text than all of the page outside named parts. Without a heading or an article
+    in it, only a quarter of its text counts, and that of comments not at all.
+    """
+    blocks, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        blocks.append(node)
+        waiting += [p for p in node.parts if isinstance(p, Block) and (p.named or not p.dropped)]
+    named = [n for n in blocks if n.named]
+    if not named:
+        return
+    chars: dict[int, int] = {}
+    article: dict[int, bool] = {}
+    heading: dict[int, bool] = {}
+    weight: dict[int, float] = {}
+    for node in reversed(blocks):
+        inside = [p for p in node.parts if isinstance(p, Block) and id(p) in chars]
+        # A wrapper may lie in another one; a named part beside the text adds nothing to it.
+        own = sum(len(p[0].strip()) for p in node.parts if not isinstance(p, Block) and not p[1])
+        plain = own + sum(chars[id(p)] for p in inside if not p.named)
+        wrapped = max((p for p in inside if p.named), key=lambda p: weight[id(p)], default=None)
+        if wrapped and node.named and weight[id(wrapped)] > plain:
+            plain += chars[id(wrapped)]
+        else:
+            wrapped = None
+        counted = [p for p in inside if not p.named or p is wrapped]
+        chars[id(node)] = plain
+        article[id(node)] = (node.tag in ("article", "main") and not node.named) or any(article[id(p)] for p in counted)
+        heading[id(node)] = node.tag == "h1" or any(heading[id(p)] for p in counted)
+        if node.named:
+            telling = article[id(node)] or heading[id(node)]
+            share = 1.0 if telling else 0.0 if node.named == COMMENTS else 0.25
+            weight[id(node)] = share * plain if article[id(node)] or plain >= WRAPPED_CHARS else 0.0
+    least = max(chars[id(root)], max(weight.values()) / 4)
+    for node in named:
+        if weight[id(node)] > least:
+            node.dropped = False
+
+
 def _in_order(root: Block) -> list[Block]:
     """All blocks that count, parents first, without recursion."""
     found, waiting = [], [root]
@@ -186,6 +277,7 @@ def _blocks(node: Block) -> list[Block]:
 
 def main_block(root: Block) -> Block:
     """The block that holds the main text, with all other parts taken out of it."""
+    _keep_wrappers(root)
     blocks = _in_order(root)
     for node in reversed(blocks):
         for part in node.parts:

@@ -31,6 +31,31 @@ def test_main_text_of_pages_without_telling_names():
     assert main_text.main_text(page).split("\n") == ["Title", *want[:4], "Short.", *want[4:]]
 
 
+def test_main_text_in_wrappers_with_misleading_names():
+    # The pages are made up for the test.
+    lines = ["Title", *(" ".join(f"word{i}{n}" for n in range(40)) + "." for i in range(4))]
+    text = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    side = "<div class=sidebar><p>Read this as well, it is new.</p></div>"
+    comments = "<div id=comments>" + "<p>I have a lot to say about that.</p>" * 60 + "</div>"
+    for page in (
+        "<div class='content has-sidebar'>{}</div>", "<div class='layout no-sidebar'>{}</div>",
+        "<div class='site nav-fixed'>{}</div>", "<form action=/>{}<input name=q></form>",
+        "<form><div class='widget'><article>{}</article></div></form>",
+    ):
+        for rest in ("", side, comments, side + comments):
+            assert main_text.main_text(f"<body>{page.format(text)}{rest}</body>").split("\n") == lines, (page, rest)
+            assert main_text.main_text(f"<body>{page.format(text + rest)}</body>").split("\n") == lines, (page, rest)
+    assert main_text.main_text("<body><form><h1>Log in</h1>Name <input></form></body>") == ""
+
+
+def test_main_text_after_unclosed_elements_and_without_nested_comments():
+    # The pages are made up for the test.
+    page = "<body><article><h1>Title</h1>{}<p>First line.</p><p>Second <b>line</b>.</p></article></body>"
+    for extra in ("<span class=share>Share", "<p><span class=share>Share <i>it</i></p>", "<span class=ad><div>Buy</div></span>",
+                  "<article class=comment><p>Well said, all of it.</p></article>"):
+        assert main_text.main_text(page.format(extra)) == "Title\nFirst line.\nSecond line.", extra
+
+
 def test_top_k_equals_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 50)
     monkeypatch.setattr(vector_search, "PROBES", 20)
