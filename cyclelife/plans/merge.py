@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelife.operators import cycles as cyc
+from cyclelife.operators.cycle_states import cycle_states, features_from_states
+from cyclelife.session import materialize, new_work_dir
 from cyclelife.sources import bucketed as bk
+from cyclelife.sources.tables import lab_readings
 from cyclelife.spec import BATTERY, DEFAULT_EOL_RATIO, ReadingSpec
+from cyclelife.streaming.readings import relabel_touched
 
-
-def build_cycle_store(
-    readings: DataFrame, store_root: str, eol_ratio: float = DEFAULT_EOL_RATIO, spec: ReadingSpec = BATTERY
-) -> None:
-    """Write the labelled cycle table of ``readings`` as a store bucketed by unit."""
-    spark = readings.sparkSession
-    table = cyc.labelled_cycles(readings, eol_ratio, spec)
-    bk.replace_groups(spark, store_root, table, [spec.unit], [spec.unit])
+#: Column of the store that names the batch a state was made from.
+BATCH = "_batch"
 
 
 def merge_new_readings(
     spark: SparkSession,
     store_root: str,
-    all_readings: DataFrame,
     new_readings: DataFrame,
+    batch: str,
     eol_ratio: float = DEFAULT_EOL_RATIO,
     spec: ReadingSpec = BATTERY,
 ) -> DataFrame:
-    """Merge a batch of newly arrived readings into the store and return the store.
+    """Merge a batch of newly arrived readings into the store, a new one included, and return its table.
 
-    Cycles touched by the batch are recomputed from every reading of those cycles in
-    ``all_readings`` (the raw table including the batch), new cycles are added, and every
-    battery with a touched cycle is relabelled; only the buckets of those batteries are
-    rewritten. Merging the same batch again leaves the same table. The returned DataFrame reads
-    the store as it is now, also after later updates.
+    The store keeps counts, means, deviations and extremes of every cycle by batch. A merge scans the new
+    readings alone, adds their sums to those of the same cycles, and relabels every battery with a touched
+    cycle; only the buckets of those batteries are read and written. ``batch`` names the readings: merging
+    them again under the same name leaves the same table. The returned DataFrame reads the store as it is
+    now. A store without any readings gives an empty table.
     """
-    from cyclelife.streaming.readings import relabel_touched
-
     keys = [spec.unit, spec.cycle]
-    touched = cyc.keyed_readings(new_readings, spec).select(*keys).distinct()
-    recomputed = cyc.cycle_features(all_readings.join(touched, keys, "left_semi"), spec)
-    relabel_touched(spark, store_root, recomputed, eol_ratio, spec)
-    return bk.read_table(spark, store_root)
+    fresh = materialize(cycle_states(new_readings, spec=spec).withColumn(BATCH, F.lit(batch)))
+    bk.replace_groups(spark, f"{store_root}/states", fresh, [*keys, BATCH], [spec.unit])
+    states = bk.read_groups(spark, f"{store_root}/states", fresh.select(spec.unit).distinct(), [spec.unit])
+    if states is not None:
+        touched = states.join(fresh.select(*keys), keys, "left_semi")
+        relabel_touched(spark, f"{store_root}/cycles", features_from_states(touched, spec=spec), eol_ratio, spec)
+    table = bk.read_table(spark, f"{store_root}/cycles")
+    return cyc.labelled_cycles(new_readings, eol_ratio, spec) if table is None else table
 
 
 def split_by_arrival(readings: DataFrame, cutoff: str, column: str = "Received_At") -> tuple[DataFrame, DataFrame]:
@@ -60,11 +60,8 @@ STORE_CUTOFF = "2026-07-01T00:00:00Z"
 def merge_late_readings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Build a stored labelled cycle table from the readings received before the cutoff, then
     merge every later (or undated) reading into it as one batch; returns the merged table."""
-    from cyclelife.session import new_work_dir
-    from cyclelife.sources.tables import lab_readings
-
     store_root = store_root or new_work_dir(spark, "cycle-store")
     readings = lab_readings(spark, tables_dir)
     first, late = split_by_arrival(readings, STORE_CUTOFF)
-    build_cycle_store(first, store_root)
-    return merge_new_readings(spark, store_root, readings, late)
+    merge_new_readings(spark, store_root, first, "first")
+    return merge_new_readings(spark, store_root, late, "late")

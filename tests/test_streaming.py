@@ -68,13 +68,15 @@ def test_merge_of_late_readings_equals_full_build(spark, scratch_dir):
     first = conform_readings(spark.createDataFrame(rows, READINGS_SCHEMA))
     new = conform_readings(spark.createDataFrame(late, READINGS_SCHEMA))
     root = f"{scratch_dir}/store"
-    merge.build_cycle_store(first, root)
+    merge.merge_new_readings(spark, root, first, "first")
     cols = cyc.BATTERY.labelled_columns()
-    merged = _sorted(merge.merge_new_readings(spark, root, every, new), cols)
+    merged = _sorted(merge.merge_new_readings(spark, root, new, "late"), cols)
     # The store is updated in place, so each read is collected before the next merge.
-    again = _sorted(merge.merge_new_readings(spark, root, every, new), cols)
+    again = _sorted(merge.merge_new_readings(spark, root, new, "late"), cols)
     want = _sorted(cyc.labelled_cycles(every), cols)
     assert _same(merged, want) and _same(again, want)
+    assert _same(_sorted(merge.merge_new_readings(spark, root, new.limit(0), "none"), cols), want)
+    assert merge.merge_new_readings(spark, f"{scratch_dir}/empty", new.limit(0), "none").count() == 0
 
 
 def test_update_stopped_half_way_leaves_the_table_and_can_run_again(spark, scratch_dir):
