@@ -101,4 +101,5 @@ def replace_groups(
         kept = _read(spark, folders).join(fresh.select(*group_cols).distinct(), list(group_cols), "left_anti")
         rows = kept.unionByName(fresh)
     rows = rows.withColumn("buckets", F.lit(buckets)).withColumn(BUCKET, bucket_of(bucket_cols, buckets))
-    rows.write.partitionBy("buckets", BUCKET).parquet(version_path(root, next_version(spark, root)))
+    # Few files for each bucket; adaptive execution still splits a bucket that is large.
+    rows.hint("rebalance", F.col(BUCKET)).write.partitionBy("buckets", BUCKET).parquet(version_path(root, next_version(spark, root)))
