@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclelife.session import materialize
-from cyclelife.sources import snapshots as snap
+from cyclelife.sources import bucketed as bk
 from cyclelife.sources import uploads as up
 from cyclelife.streaming.readings import run_until_caught_up, stream_session
 
@@ -25,6 +25,8 @@ LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+#: Result tables: loaded rows and what was refused.
+RESULTS = ("readings", "quarantine")
 _EVENT_COLUMNS = ["kind", "upload_id", "file_name", "uploaded_at", "line_no", "line"]
 
 
@@ -53,32 +55,42 @@ def upload_events(
 def stream_ingest_uploads(events: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Ingest uploads as they arrive; the final tables equal a batch load of everything.
 
-    Every micro-batch is first appended to a raw log (one folder per batch, rewritten on
-    replay). Then only the file names it touches are recomputed: their uploads and lines are
-    read from the log, the latest upload of each name is parsed, and the rows and quarantined
-    lines of all uploads of those names are replaced, so a later upload withdraws the rows of
-    the one it supersedes. Outputs: ``readings`` and ``quarantine`` snapshot tables.
+    Lines are stored by upload, and uploads, loaded rows and refusals by file name. A micro-batch adds its
+    lines, then parses the latest upload of each file name that it touches anew and replaces the results of
+    those names, so a later upload withdraws the rows of the one it supersedes. It reads and writes only
+    the buckets of its own files; only the list of uploads, one short row each, is read whole, as lines do
+    not name their file. Lines may come before their upload. ``read_results`` reads the results.
     """
-    raw_root = f"{out_dir}/raw"
-    loaded_root, quarantine_root = f"{out_dir}/readings", f"{out_dir}/quarantine"
+    uploads_root, lines_root = f"{out_dir}/uploads", f"{out_dir}/lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*_EVENT_COLUMNS).write.mode("overwrite").parquet(f"{raw_root}/batch={batch_id}")
-        log = spark.read.parquet(raw_root).where(F.col("batch") <= batch_id)
-        uploads = log.where(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at")
-        lines = log.where(F.col("kind") == "line").select("upload_id", "line_no", "line")
-        now = log.where(F.col("batch") == batch_id).select("upload_id").distinct()
-        names = uploads.join(now, "upload_id", "left_semi").select("file_name").distinct()
-        sub_uploads = materialize(uploads.join(names, "file_name", "left_semi"))
-        sub_lines = lines.join(sub_uploads.select("upload_id"), "upload_id", "left_semi")
-        ids = sub_uploads.select("upload_id")
-        loaded, refused = up.ingest_with_rejects(sub_uploads, sub_lines)
-        for root, fresh in ((loaded_root, loaded), (quarantine_root, refused)):
-            v = snap.latest_before(spark, root, batch_id)
-            merged = fresh
-            if v is not None:
-                merged = snap.read_version(spark, root, v).join(ids, "upload_id", "left_anti").unionByName(fresh)
-            snap.write_version(merged, root, batch_id)
+        new = materialize(batch.select(*_EVENT_COLUMNS))
+        lines = new.where(F.col("kind") == "line").select("upload_id", "line_no", "line", F.lit(batch_id).alias("_batch"))
+        # A batch that is run again after a stop replaces its own lines.
+        bk.replace_groups(spark, lines_root, lines, ["upload_id", "_batch"], ["upload_id"])
+        uploads = new.where(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at")
+        bk.replace_groups(spark, uploads_root, uploads, ["file_name", "upload_id"], ["file_name"])
+
+        known = bk.read_table(spark, uploads_root)
+        if known is None:
+            return
+        names = materialize(known.join(new.select("upload_id").distinct(), "upload_id", "left_semi").select("file_name").distinct())
+        touched = bk.read_groups(spark, uploads_root, names, ["file_name"])
+        if touched is None:
+            return
+        current = materialize(touched.join(up.latest_uploads(touched), "upload_id", "left_semi"))
+        stored = bk.read_groups(spark, lines_root, current, ["upload_id"])
+        stored = lines.where("false") if stored is None else stored
+        for name, fresh in zip(RESULTS, up.ingest_with_rejects(current, stored.drop("_batch")), strict=True):
+            # One row without an upload stands for each file, so that a file without results replaces its old ones.
+            rows = fresh.join(current.select("upload_id", "file_name"), "upload_id").unionByName(names, allowMissingColumns=True)
+            bk.replace_groups(spark, f"{out_dir}/{name}", materialize(rows), ["file_name"], ["file_name"])
 
     run_until_caught_up(events, handle, checkpoint_dir, output_mode="append")
+
+
+def read_results(spark: SparkSession, out_dir: str, name: str = "readings") -> DataFrame | None:
+    """The loaded ``readings`` or the ``quarantine`` of a stream as they are now; None before the first upload."""
+    table = bk.read_table(spark, f"{out_dir}/{name}")
+    return None if table is None else table.where(F.col("upload_id").isNotNull()).drop("file_name")

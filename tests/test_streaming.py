@@ -7,7 +7,9 @@ from cyclelife.plans import merge
 from cyclelife.sources import bucketed as bk
 from cyclelife.sources import snapshots as snap
 from cyclelife.sources.readings import conform_readings
+from cyclelife.sources import uploads as up
 from cyclelife.streaming import readings as rs
+from cyclelife.streaming import uploads as us
 from cyclelife.streaming.readings import READINGS_SCHEMA
 
 T0 = dt.datetime(2026, 1, 5)
@@ -104,3 +106,24 @@ def test_buckets_multiply_with_the_table(spark, scratch_dir, monkeypatch):
     assert sorted(map(tuple, bk.read_table(spark, root).collect())) == want
     some = bk.read_groups(spark, root, rows.where("n = 7"), ["unit"])
     assert [tuple(r) for r in some.collect()] == [("u7", 7)]
+
+
+def test_uploads_in_parts_equal_a_batch_load(spark, scratch_dir):
+    # The uploads are made up for the test.
+    header = "Battery_ID,Cycle_Number,Time_Seconds,Voltage_V,Current_A,Temperature_C,Capacity_Ah"
+    good = [header, "A,1,0,3.9,-1,24,1.8", "A,2,0,3.9,-1,24,1.7", "A,x,0,3.9,-1,24,1.7"]
+    files = [(1, "a.csv", T0, good), (2, "b.csv", T0, good), (3, "c.csv", T0, good[:3]),
+             (4, "a.csv", T0 + dt.timedelta(days=1), ["nothing", "useful"]), (5, "b.csv", T0 + dt.timedelta(days=1), good[:2])]
+    uploads = spark.createDataFrame([f[:3] for f in files], us.UPLOADS_SCHEMA)
+    lines = spark.createDataFrame([(f[0], n, line) for f in files for n, line in enumerate(f[3], 1)], us.LINES_SCHEMA)
+    # The second upload of a file withdraws the rows of the first, and one line comes before its upload.
+    parts = [("upload_id <= 2", "upload_id <= 2 or (upload_id = 3 and line_no = 2)"), ("upload_id > 2", "upload_id > 3 or (upload_id = 3 and line_no <> 2)")]
+    for n, (some_uploads, some_lines) in enumerate(parts):
+        uploads.where(some_uploads).write.parquet(f"{scratch_dir}/uploads/batch-{n}")
+        lines.where(some_lines).write.parquet(f"{scratch_dir}/lines/batch-{n}")
+        events = us.upload_events(spark, f"{scratch_dir}/uploads/batch-*", f"{scratch_dir}/lines/batch-*", 100)
+        us.stream_ingest_uploads(events, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    loaded, refused = up.ingest_with_rejects(uploads, lines)
+    for name, want in (("readings", loaded), ("quarantine", refused)):
+        found = us.read_results(spark, f"{scratch_dir}/out", name)
+        assert sorted(map(str, found.select(want.columns).collect())) == sorted(map(str, want.collect())), name
