@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclelife.functions.quantiles import column_quantiles
 from cyclelife.operators.cycles import keyed_readings
 from cyclelife.session import materialize
 from cyclelife.spec import BATTERY, EOL_CYCLE, INITIAL_CAPACITY, ReadingSpec
@@ -155,3 +156,35 @@ def cycling_pace(readings: DataFrame, received: str = "Received_At", spec: Readi
     )
     pace = F.try_divide((F.col("_b._at") - F.col("_a._at")) / DAY, F.col(f"_b.{spec.cycle}") - F.col(f"_a.{spec.cycle}"))
     return units.select(spec.unit, "Last_Cycle", "Last_Seen", F.when(pace > 0, pace).alias("Days_Per_Cycle"))
+
+
+def error_ranges(forecasts: DataFrame, errors: DataFrame, reach: int = 20, least: int = 20) -> DataFrame:
+    """Add Similar_Rows, Lower_RUL and Upper_RUL to ``forecasts`` (Predicted_RUL): the forecast plus the 5th
+    and the 95th percentile of the known errors (Residual) of forecasts within ``reach`` cycles of it.
+
+    Fewer than ``least`` such errors are too few, and all errors count. Without a forecast or any error the
+    range is NULL. Forecasts meet errors by steps of ``reach`` cycles, and equal forecasts only once.
+    """
+    micro = F.round(F.round("Predicted_RUL", 6) * 1_000_000).cast("bigint")
+    width = reach * 1_000_000
+    known = materialize(errors.select(micro.alias("_q"), "Residual").withColumn("_step", F.floor(F.col("_q") / width)))
+    (every,) = column_quantiles(known, ["Residual"], [0.05, 0.95]).collect()
+    asked = forecasts.withColumn("_p", micro)
+    points = asked.where(F.col("_p").isNotNull()).select("_p", F.floor(F.col("_p") / width).alias("_home")).distinct()
+    near = points.withColumn("_step", F.explode(F.sequence(F.col("_home") - 1, F.col("_home") + 1))).join(known, "_step").where(
+        F.abs(F.col("_q") - F.col("_p")) <= width
+    )
+    similar = column_quantiles(near, ["Residual"], [0.05, 0.95], ["_p", "_home"]).drop("_home")
+    enough = F.coalesce("_n0", F.lit(0)) >= least
+
+    def end(place: int):
+        error = F.when(enough, F.col(f"_q0_{place}")).otherwise(F.lit(every[f"_q0_{place}"]).cast("double"))
+        # An unknown sum stays unknown, which ``greatest`` alone would turn into 0.
+        value = F.col("Predicted_RUL") + error
+        return F.when(value.isNotNull(), F.greatest(value, F.lit(0.0)))
+
+    there = F.col("_p").isNotNull() & F.lit(every["_n0"] > 0)
+    return asked.join(similar, "_p", "left").select(
+        *forecasts.columns, F.when(there, F.coalesce("_n0", F.lit(0))).cast("bigint").alias("Similar_Rows"),
+        end(0).alias("Lower_RUL"), end(1).alias("Upper_RUL"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclelife.operators import cycles as cyc
 from cyclelife.operators import fleet
 from cyclelife.operators import model as mdl
-from cyclelife.plans.forecasts import FORECAST_FEATURES
+from cyclelife.plans.forecasts import FORECAST_FEATURES, battery_folds, unseen_battery_errors
 from cyclelife.plans.model import FEATURES, field_table, lab_table
 from cyclelife.plans.sql_common import labelled_ctes, with_cycles, with_labelled
 from cyclelife.session import materialize, new_work_dir
@@ -18,13 +18,9 @@ from cyclelife.sources.tables import lab_readings, load_table
 from cyclelife.spec import BATTERY, BEST_K, BEST_METRIC, BEST_WEIGHTS, RUL
 
 
-def replacement_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days left for every cell in service, most urgent first.
-
-    Remaining cycles are predicted from the lab batteries that reached their end of life, and turned into
-    days by the cell's own pace. A cell that reached its end has 0 left. Without such lab batteries, or
-    without a pace, the days are unknown.
-    """
+def _forecasts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cycles of lab batteries that reached their end of life, and the forecast of every cell in service
+    from them: its last cycle, whether it has Reached its end itself, remaining cycles and pace."""
     unit, cycle = BATTERY.unit, BATTERY.cycle
     lab = cyc.cycle_table(lab_readings(spark, tables_dir))
     reached = cyc.unit_end_of_life(lab).where("Reached").select(unit)
@@ -42,12 +38,42 @@ def replacement_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = mdl.fit(train, FORECAST_FEATURES, BEST_METRIC, BEST_K, BEST_WEIGHTS)
         predicted = mdl.transform(model, latest).select(unit, "Predicted_RUL")
     left = F.when(F.col("Reached"), F.lit(0.0)).otherwise(F.col("Predicted_RUL"))
+    return train, pace.join(ended, unit).join(predicted, unit, "left").withColumn("Predicted_RUL", left)
+
+
+def replacement_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days left for every cell in service, most urgent first.
+
+    Remaining cycles are predicted from the lab batteries that reached their end of life, and turned into
+    days by the cell's own pace. A cell that reached its end has 0 left. Without such lab batteries, or
+    without a pace, the days are unknown.
+    """
+    _, cells = _forecasts(spark, tables_dir)
     return (
-        pace.join(ended, unit).join(predicted, unit, "left")
-        .select(unit, "Last_Cycle", "Last_Seen", left.alias("Predicted_RUL"), "Days_Per_Cycle")
+        cells.select(BATTERY.unit, "Last_Cycle", "Last_Seen", "Predicted_RUL", "Days_Per_Cycle")
         .withColumn("Days_Left", F.col("Predicted_RUL") * F.col("Days_Per_Cycle"))
-        .orderBy(F.asc_nulls_last("Days_Left"), unit)
+        .orderBy(F.asc_nulls_last("Days_Left"), BATTERY.unit)
+    )
+
+
+def rul_ranges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forecast of every cell in service with the range that errors on unseen batteries suggest.
+
+    Those errors come from the lab batteries that reached their end of life, each predicted from the others;
+    they are written under ``out_dir``. A cell that reached its own end has a range of 0.
+    """
+    out_dir = out_dir or new_work_dir(spark, "ranges")
+    train, cells = _forecasts(spark, tables_dir)
+    write_stage(
+        unseen_battery_errors(train, battery_folds(train), [BEST_METRIC], FORECAST_FEATURES).drop("metric"), f"{out_dir}/predictions"
+    )
+    errors = spark.read.parquet(f"{out_dir}/predictions").where(F.col("Actual_RUL") > 0)
+    cells = materialize(cells.select(BATTERY.unit, "Last_Cycle", "Predicted_RUL", "Reached"))
+    ended = cells.where("Reached").select(
+        BATTERY.unit, "Last_Cycle", "Predicted_RUL", F.lit(None).cast("bigint").alias("Similar_Rows"),
+        F.lit(0.0).alias("Lower_RUL"), F.lit(0.0).alias("Upper_RUL"),
     )
+    return fleet.error_ranges(cells.where(~F.col("Reached")).drop("Reached"), errors).unionByName(ended)
 
 
 def life_by_temperature(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,11 +32,13 @@ def battery_folds(table: DataFrame) -> DataFrame:
     return materialize(numbered(table, BATTERY.unit).select(BATTERY.unit, (F.col("_number") % N_FOLDS + 1).alias(tun.CV_FOLD)))
 
 
-def unseen_battery_errors(table: DataFrame, folds: DataFrame, metrics: list[str]) -> DataFrame:
+def unseen_battery_errors(
+    table: DataFrame, folds: DataFrame, metrics: list[str], features: list[str] = FEATURES
+) -> DataFrame:
     """metric, unit, cycle, actual, prediction and residual of every cycle, each predicted from the
     batteries of the other folds. Without other batteries there are no rows."""
     dealt = cyc.join_units(table, folds)
-    near = tun.cv_neighbours(dealt, FEATURES, BEST_K, metrics)
+    near = tun.cv_neighbours(dealt, features, BEST_K, metrics)
     predicted = predict_from_neighbours(near, ["metric", BATTERY.unit, RAW, "_actual"], BEST_WEIGHTS)
     return predicted.select(
         "metric", BATTERY.unit, F.col(RAW).alias(BATTERY.cycle), F.col("_actual").alias("Actual_RUL"), "Predicted_RUL",

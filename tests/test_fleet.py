@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,31 @@ def test_replacement_plan_predicts_from_ended_batteries(spark, small_tables, scr
         (rows.limit(0) if table == "readings" else rows).write.parquet(f"{scratch_dir}/{table}.parquet")
     alone = jobs.replacement_plan(spark, scratch_dir).collect()
     assert {r["Predicted_RUL"] for r in alone} <= {None, 0.0} and len(alone) == len(plan)
+    assert {(r["Lower_RUL"], r["Upper_RUL"]) for r in jobs.rul_ranges(spark, scratch_dir).collect()} <= {(None, None), (0.0, 0.0)}
+
+
+def test_ranges_equal_percentiles_of_similar_errors(spark, data_root, scratch_dir):
+    # The smallest tables have a single battery that reached its end, so nothing to learn errors from.
+    found = jobs.rul_ranges(spark, os.path.join(data_root, "sf0.01"), scratch_dir).collect()
+    errors = spark.read.parquet(f"{scratch_dir}/predictions").toPandas()
+    errors = errors[errors["Actual_RUL"] > 0]
+    assert len(found) > 0 and len(errors) > 0 and np.allclose(errors["Actual_RUL"] - errors["Predicted_RUL"], errors["Residual"])
+    for row in found:
+        p = row["Predicted_RUL"]
+        if row["Similar_Rows"] is None:
+            assert (p, row["Lower_RUL"], row["Upper_RUL"]) == (0, 0, 0)
+            continue
+        near = errors[(errors["Predicted_RUL"].round(6) - round(p, 6)).abs() <= 20 + 1e-9]
+        assert row["Similar_Rows"] == len(near)
+        want = np.maximum(0, p + np.percentile((near if len(near) >= 20 else errors)["Residual"], [5, 95]))
+        assert np.allclose([row["Lower_RUL"], row["Upper_RUL"]], want)
+
+
+def test_range_of_few_similar_errors_comes_from_all(spark):
+    errors = spark.createDataFrame([(float(q), float(q % 7)) for q in range(100)], "Predicted_RUL double, Residual double")
+    asked = spark.createDataFrame([(1, 50.0), (2, 500.0), (3, None)], "cell long, Predicted_RUL double")
+    found = {r["cell"]: tuple(r)[2:] for r in fleet.error_ranges(asked, errors).collect()}
+    every = np.percentile([q % 7 for q in range(100)], [5, 95])
+    near = np.percentile([q % 7 for q in range(30, 71)], [5, 95])
+    assert found == {1: (41, *(50 + near)), 2: (0, *(500 + every)), 3: (None, None, None)}
+    assert {tuple(r)[2:] for r in fleet.error_ranges(asked, errors.where("false")).collect()} == {(None, None, None)}
