@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from cyclelife.operators import knn
+from cyclelife.operators import knn, knn_tiles
 from cyclelife.operators.knn import nearest_neighbours, predict_from_neighbours, top_k_indices
+from cyclelife.operators.knn_blocks import without
 
 TRAIN = [(1, 0.0, 0.0, 10.0), (2, 3.0, 0.0, 20.0), (3, 2.0, 2.0, 40.0), (4, 0.0, 5.0, 80.0), (5, 0.0, 0.0, 30.0)]
 QUERIES = [(100, 0.0, 0.0), (200, 2.0, 0.0), (300, 4.0, 4.0)]
@@ -112,3 +113,28 @@ def test_distant_blocks_are_skipped(spark, monkeypatch):
     for i, q in enumerate(asked):
         for metric, d in (("manhattan", np.abs(points - q).sum(1)), ("euclidean", np.sqrt(((points - q) ** 2).sum(1)))):
             assert near[i, metric] == np.argsort(d, kind="stable")[:5].tolist()
+
+
+def test_large_cells_measure_few_pairs(monkeypatch):
+    rng = np.random.default_rng(4)
+    line = np.sort(rng.normal(0, 20, size=(6000, 1)), axis=0)
+    points = np.round(line * [1.0, -0.5, 2.0] + rng.normal(0, 0.3, size=(6000, 3)), 1)
+    points[100:140] = points[100]  # more equal rows than neighbours wanted
+    asked = np.concatenate([points[::40], points[100:101], [[500.0, 0.0, 0.0]]])
+    pairs = []
+    measure = knn_tiles.all_distances
+
+    def counted(q, t, *rest):
+        pairs.append(len(q) * len(t))
+        return measure(q, t, *rest)
+
+    monkeypatch.setattr(knn_tiles, "all_distances", counted)
+    metrics = ["manhattan", "euclidean", *[without("manhattan", f) for f in "abc"]]
+    found = {m: np.full((len(asked), 7), -1) for m in metrics}
+    for metric, rows, near, _, rank in knn._nearest(asked, points, 7, metrics, list("abc"), None):
+        found[metric][rows, rank - 1] = near
+    assert 0 < sum(pairs) < 0.6 * len(asked) * len(points)
+    for metric in metrics:
+        for i in range(len(asked)):
+            d = dict(measure(asked[i : i + 1], points, metrics, list("abc")))[metric][0]
+            assert found[metric][i].tolist() == np.argsort(d, kind="stable")[:7].tolist()
