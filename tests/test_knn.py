@@ -138,3 +138,39 @@ def test_large_cells_measure_few_pairs(monkeypatch):
         for i in range(len(asked)):
             d = dict(measure(asked[i : i + 1], points, metrics, list("abc")))[metric][0]
             assert found[metric][i].tolist() == np.argsort(d, kind="stable")[:7].tolist()
+
+
+def test_cells_without_any_row_in_reach(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SKIPPING_ROWS", 16)
+    rng = np.random.default_rng(3)
+    points, asked = rng.normal(size=(2000, 5)), rng.normal(size=(12, 5))
+    names = [f"x{i}" for i in range(5)]
+    columns = ", ".join(f"{n} double" for n in names)
+    train = spark.createDataFrame([(i, *map(float, p), i % 7) for i, p in enumerate(points)], f"id long, {columns}, y long")
+    queries = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(asked)], f"qid long, {columns}")
+    found = nearest_neighbours(queries, train, names, 3, ["qid"], ["id"], "y", ["manhattan"], blocks=(1, 4)).collect()
+    got = [[r["Neighbour_id"] for r in sorted(found, key=lambda r: r["Neighbour_Rank"]) if r["qid"] == i] for i in range(12)]
+    assert got == _brute(asked, points, 3, "manhattan")[0].tolist()
+
+
+def test_training_rows_are_sent_to_few_cells(spark, monkeypatch):
+    """Queries all over the place share the cells of a block, so no training row is sent for each region of them."""
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(1500, 3))
+    train = spark.createDataFrame([(i, *map(float, p), 1) for i, p in enumerate(points)], "id long, a double, b double, c double, y long")
+    queries = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points[::2])], "qid long, a double, b double, c double")
+    sent = []
+    search = knn.search_in_balls
+
+    def counted(*args):
+        *rest, compare = args
+
+        def seen(asked, rows, cell):
+            sent.append(rows.count())
+            return compare(asked, rows, cell)
+
+        return search(*rest, seen)
+
+    monkeypatch.setattr(knn, "search_in_balls", counted)
+    nearest_neighbours(queries, train, list("abc"), 5, ["qid"], ["id"], "y", blocks=(1, 4)).count()
+    assert sum(sent) <= 2 * len(points)
