@@ -23,6 +23,8 @@ from cyclelife.sources.snapshots import _fs, next_version, version_path, version
 BUCKET = "_bucket"
 FIRST_BUCKETS = 64
 BUCKET_BYTES = 32 << 20
+#: Most new rows of a bucket that one task writes.
+TASK_ROWS = 1 << 20
 
 
 def bucket_of(cols: Sequence[str], buckets: int):
@@ -71,17 +73,32 @@ def read_groups(spark: SparkSession, root: str, keys: DataFrame, bucket_cols: Se
     return _read(spark, folders).join(keys.select(*bucket_cols).distinct(), list(bucket_cols), "left_semi")
 
 
-def _fitting_count(spark: SparkSession, count: int, folders: Sequence[str]) -> int:
-    """``count``, doubled until the rows in ``folders`` fit buckets of ``BUCKET_BYTES``."""
-    size = 0
-    for folder in folders:
+def _stored_bytes(spark: SparkSession, current: dict[int, str]) -> dict[int, int]:
+    sizes = {}
+    for bucket, folder in current.items():
         fs, path, _ = _fs(spark, folder)
-        size += fs.getContentSummary(path).getLength()
+        sizes[bucket] = fs.getContentSummary(path).getLength()
+    return sizes
+
+
+def _fitting_count(count: int, size: int) -> int:
+    """``count``, doubled until ``size`` bytes fit buckets of ``BUCKET_BYTES``."""
     while size > count * BUCKET_BYTES:
         count *= 2
     return count
 
 
+def _dealt(rows: DataFrame, largest_new: int, largest_stored: int) -> DataFrame:
+    """``rows`` dealt over tasks so that each bucket gets few files.
+
+    Adaptive execution splits large buckets, but gives the many buckets of a small table to one task, which
+    writes their files one after another. So small buckets are spread over all cores.
+    """
+    if largest_new > TASK_ROWS or largest_stored > 2 * BUCKET_BYTES:
+        return rows.hint("rebalance", F.col(BUCKET))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, BUCKET)
+
+
 def replace_groups(
     spark: SparkSession, root: str, fresh: DataFrame, group_cols: Sequence[str], bucket_cols: Sequence[str]
 ) -> None:
@@ -91,15 +108,15 @@ def replace_groups(
     example the unit). ``fresh`` is read up to three times, so pass a materialized table.
     """
     count, current = _layout(spark, root)
-    buckets = _fitting_count(spark, count or FIRST_BUCKETS, list(current.values()))
-    if buckets != count:
-        folders = list(current.values())
-    else:
-        folders = [current[b] for b in _touched(fresh, bucket_cols, count) if b in current]
+    stored = _stored_bytes(spark, current)
+    buckets = _fitting_count(count or FIRST_BUCKETS, sum(stored.values()))
+    # At most ``buckets`` small rows reach the driver.
+    new = dict(fresh.groupBy(bucket_of(bucket_cols, buckets)).count().collect())
+    old = [b for b in current if buckets != count or b in new]
     rows = fresh
-    if folders:
-        kept = _read(spark, folders).join(fresh.select(*group_cols).distinct(), list(group_cols), "left_anti")
+    if old:
+        kept = _read(spark, [current[b] for b in old]).join(fresh.select(*group_cols).distinct(), list(group_cols), "left_anti")
         rows = kept.unionByName(fresh)
     rows = rows.withColumn("buckets", F.lit(buckets)).withColumn(BUCKET, bucket_of(bucket_cols, buckets))
-    # Few files for each bucket; adaptive execution still splits a bucket that is large.
-    rows.hint("rebalance", F.col(BUCKET)).write.partitionBy("buckets", BUCKET).parquet(version_path(root, next_version(spark, root)))
+    dealt = _dealt(rows, max(new.values(), default=0), max((stored[b] for b in old), default=0))
+    dealt.write.partitionBy("buckets", BUCKET).parquet(version_path(root, next_version(spark, root)))

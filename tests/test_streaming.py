@@ -1,6 +1,8 @@
 """Streaming jobs on built readings files: restarts resume without loss or double counting."""
 
 import datetime as dt
+import glob
+import os
 
 from cyclelife.operators import cycles as cyc
 from cyclelife.plans import merge
@@ -95,6 +97,15 @@ def test_update_stopped_half_way_leaves_the_table_and_can_run_again(spark, scrat
         assert sorted(map(tuple, bk.read_table(spark, root).collect())) == sorted(want.items())
 
 
+def test_buckets_of_a_small_table_are_written_by_several_tasks(spark, scratch_dir):
+    root = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([(f"u{i}", i) for i in range(500)], "unit string, n long")
+    bk.replace_groups(spark, root, rows, ["unit"], ["unit"])
+    files = glob.glob(f"{root}/**/part-*.parquet", recursive=True)
+    assert len(files) == bk.FIRST_BUCKETS
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
 def test_buckets_multiply_with_the_table(spark, scratch_dir, monkeypatch):
     root = f"{scratch_dir}/table"
     rows = spark.createDataFrame([(f"u{i}", i) for i in range(200)], "unit string, n long")
